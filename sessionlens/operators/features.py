@@ -28,13 +28,18 @@ ORDER = "exercise_order"
 # Text that marks a session whose largest wrong-repetition total is 0.
 NO_MISTAKES = "None"
 
-_SUMS = {
-    "prescribed_repeats": F.col("prescribed_repeats"),
-    "training_time": F.col("training_time"),
-    "_correct": F.col("correct_repeats"),
-    "_answered": F.col("correct_repeats") + F.col("wrong_repeats"),
-    "_wrong": F.col("wrong_repeats"),
-}
+_SUMS = ["prescribed_repeats", "training_time", "_correct", "_answered", "_wrong"]
+
+
+def _summed(name: str) -> Column:
+    """The per-row value that partial sum ``name`` adds up."""
+    if name == "_correct":
+        return F.col("correct_repeats")
+    if name == "_answered":
+        return F.col("correct_repeats") + F.col("wrong_repeats")
+    if name == "_wrong":
+        return F.col("wrong_repeats")
+    return F.col(name)
 
 
 def _skip_key(order: Column, name: Column) -> Column:
@@ -48,7 +53,7 @@ def exercise_partials(attempts: DataFrame, reasons: Sequence[str] = LEAVE_REASON
     aggs = (
         [F.count(F.lit(1)).alias("_rows")]
         + [F.count_if(F.col("leave_exercise") == F.lit(r)).alias(f"leave_exercise_{r}") for r in reasons]
-        + [F.sum(expr).alias(name) for name, expr in _SUMS.items()]
+        + [F.sum(_summed(name)).alias(name) for name in _SUMS]
         + [F.max(c).alias(c) for c in SESSION_ATTRIBUTES + QUALITY_REASONS]
         + [F.min(F.when(skipped, _skip_key(F.col(ORDER), F.col(NAME)))).alias("_first_skip")]
     )
