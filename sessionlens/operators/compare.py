@@ -157,7 +157,10 @@ def _close(e: Column, a: Column, t: T.DataType, rel_tol: float) -> Column:
     if not _is_float(t):
         return e.eqNullSafe(a)
     both_missing = e.isNull() & a.isNull()
-    near = F.abs(e - a) <= F.lit(rel_tol) * F.greatest(F.abs(e), F.abs(a))
+    # NaN compares equal to NaN in Spark, so the tolerance test is kept to
+    # numbers; NaN matches only NaN through the null-safe equality.
+    numbers = ~F.isnan(e) & ~F.isnan(a)
+    near = numbers & (F.abs(e - a) <= F.lit(rel_tol) * F.greatest(F.abs(e), F.abs(a)))
     return both_missing | F.coalesce(e.eqNullSafe(a) | near, F.lit(False))
 
 

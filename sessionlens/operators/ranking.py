@@ -15,6 +15,10 @@ holding a third of all rows becomes a third of the job in one task.
    gives each run the number of rows of its group in earlier partitions.
    It has at most ``groups + partitions`` rows, so the window over it is
    bounded by the partition count per group.
+
+Partition ids and row ids are only stable within one evaluation, so the
+placed rows are checkpointed to the session's checkpoint folder before
+they are read twice; every later use sees the same ids.
 """
 
 from __future__ import annotations
@@ -47,6 +51,7 @@ def number_within_groups(
         .sortWithinPartitions(*ordering)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     # Group values are compared null-safely through a struct key, so the
     # NULL group joins back to its own run.
