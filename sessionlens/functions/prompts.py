@@ -151,7 +151,9 @@ def chat_requests(
     Keys match exactly; unfound requests give no row.
     """
     bodies = load_current_templates(templates)
-    prompts = session_prompts(features, bodies)
+    # Only sessions that were requested are rendered.
+    requested = features.join(requests.select(KEY).where(F.col(KEY).isNotNull()).distinct(), KEY, "left_semi")
+    prompts = session_prompts(requested, bodies)
     joined = requests.join(prompts, KEY, "inner")
     messages = F.array(
         F.struct(F.lit("system").alias("role"), F.lit(bodies[SYSTEM]).alias("content")),

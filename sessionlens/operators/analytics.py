@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.prompts import is_nok
-from sessionlens.operators.features import NAME, NO_MISTAKES, session_training_summary
+from sessionlens.operators.features import NAME, NO_MISTAKES
 from sessionlens.operators.ranking import number_within_groups
 from sessionlens.schemas import KEY, LEAVE_REASONS, QUALITY_REASONS
 
@@ -57,24 +57,21 @@ def patient_progress(attempts: DataFrame) -> DataFrame:
     NULL. Numbering runs through the skew-safe group numbering, so a
     patient with very many sessions is not sorted in one task.
     """
-    summary = session_training_summary(attempts)
-    ident = attempts.groupBy(KEY).agg(
+    per_session = attempts.groupBy(KEY).agg(
         F.min("patient_id").alias("patient_id"),
         F.max("patient_id").alias("_pmax"),
         F.min("session_number").alias("session_number"),
         F.max("session_number").alias("_nmax"),
+        F.coalesce(F.sum("training_time"), F.lit(0)).alias("training_time"),
+        F.try_divide(F.sum("correct_repeats"), F.sum(F.col("correct_repeats") + F.col("wrong_repeats"))).cast("double").alias("perc_correct_repeats"),
     )
-    sessions = (
-        ident.where(
-            F.col(KEY).isNotNull()
-            & F.col("patient_id").isNotNull()
-            & (F.col("patient_id") == F.col("_pmax"))
-            & F.col("session_number").isNotNull()
-            & (F.col("session_number") == F.col("_nmax"))
-        )
-        .select(KEY, "patient_id", "session_number")
-        .join(summary.select(KEY, "training_time", "perc_correct_repeats"), KEY)
-    )
+    sessions = per_session.where(
+        F.col(KEY).isNotNull()
+        & F.col("patient_id").isNotNull()
+        & (F.col("patient_id") == F.col("_pmax"))
+        & F.col("session_number").isNotNull()
+        & (F.col("session_number") == F.col("_nmax"))
+    ).select(KEY, "patient_id", "session_number", "training_time", "perc_correct_repeats")
     numbers = sessions.groupBy("patient_id", "session_number").agg(
         F.count(F.lit(1)).alias("_sessions"),
         F.max("training_time").alias("_training_time"),

@@ -72,9 +72,13 @@ def duplicate_keys(df: DataFrame, table_name: str, key: str = KEY) -> DataFrame:
     equal; struct comparison treats NULL as equal to NULL and NaN as equal
     to NaN.
     """
-    row = _row_struct(df)
-    agg = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return agg.where(F.col("rows") >= 2).select(
+    # A cheap count finds the repeated keys first; only their rows are
+    # compared as whole rows. The NULL key is matched null-safely.
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
+    repeated = df.join(counts.select(F.col(key).alias("_k")), df[key].eqNullSafe(F.col("_k")), "left_semi")
+    row = _row_struct(repeated)
+    agg = repeated.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return agg.select(
         F.lit(table_name).alias("table_name"), F.col(key), F.col("rows"), F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.prompts import DEFAULT_MODEL, chat_requests
-from sessionlens.plans.messaging import RetryPolicy, message_results, send_pending, with_request_hash
+from sessionlens.plans.messaging import RetryPolicy, message_results, send_pending, store_chat_requests, with_request_hash
 from sessionlens.schemas import REQUEST_SCHEMA
 from sessionlens.session import path_exists
 from sessionlens.streaming.tables import file_stream
@@ -41,7 +41,7 @@ def streaming_message_generation(
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        chat = with_request_hash(chat_requests(batch, features, templates, default_model))
+        chat = store_chat_requests(spark, with_request_hash(chat_requests(batch, features, templates, default_model)), store)
         send_pending(spark, chat, client_factory, store, policy, max_in_flight, max_tasks)
         out = message_results(spark, batch, features, templates, prices, chat, store, encoding)
         out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{store}/results/batch={batch_id}")
