@@ -187,3 +187,38 @@ def repeated_requests(requests: DataFrame) -> DataFrame:
         )
         .where(F.col("requests") >= 2)
     )
+
+
+def message_funnel(requests: DataFrame, features: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per UTC day of request: requests, found keys, answered, failed and untried requests.
+
+    A request is answered when a stored reply has status ``ok``, failed
+    when it has replies but none ``ok``, and untried when it has none.
+    Requests without a time form the NULL day.
+    """
+    keys = features.where(F.col(KEY).isNotNull()).select(KEY).distinct().withColumn("_found", F.lit(True))
+    calls = replies.dropDuplicates(["reply_id"]).groupBy("request_id").agg(F.max(F.col("status") == "ok").alias("_ok"))
+    per = requests.join(keys, KEY, "left").join(calls, "request_id", "left")
+    return per.groupBy(utc_day(F.col("requested_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("_found").isNotNull()).alias("found"),
+        F.count_if(F.col("_ok")).alias("answered"),
+        F.count_if(~F.col("_ok")).alias("failed"),
+        F.count_if(F.col("_ok").isNull()).alias("untried"),
+    )
+
+
+def therapy_skip_rates(attempts: DataFrame) -> DataFrame:
+    """Per therapy: sessions, attempts, skipped attempts, skip share and sessions left early."""
+    per_session = attempts.groupBy("therapy_name", KEY).agg(
+        F.count(F.lit(1)).alias("a"),
+        F.count("leave_exercise").alias("s"),
+        F.max(F.col("leave_session").isNotNull()).alias("early"),
+    )
+    agg = per_session.groupBy("therapy_name").agg(
+        F.count(KEY).alias("sessions"),
+        F.sum("a").alias("attempts"),
+        F.sum("s").alias("skipped"),
+        F.count_if(F.col(KEY).isNotNull() & F.col("early")).alias("sessions_left_early"),
+    )
+    return agg.withColumn("skip_share", (F.col("skipped") / F.col("attempts")).cast("double"))

@@ -374,6 +374,16 @@ def resume_message_generation(spark: SparkSession, root: str) -> DataFrame:
     return replies.resume_message_generation(_requests(spark, root), _replies(spark, root))
 
 
+def message_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of request: requests found, answered, failed and untried."""
+    return analytics.message_funnel(_requests(spark, root), _expected(spark, root), _replies(spark, root))
+
+
+def therapy_skip_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per therapy: sessions, attempts, skips, skip share and sessions left early."""
+    return analytics.therapy_skip_rates(_attempts(spark, root))
+
+
 # --- streams -------------------------------------------------------------------
 
 
