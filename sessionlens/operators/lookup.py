@@ -41,8 +41,10 @@ def _whole_row(df: DataFrame) -> Column:
 def first_record_per_session(features: DataFrame, order_by: Sequence[Column] | None = None, key: str = KEY) -> DataFrame:
     """One whole row per key (NULL once).
 
-    With ``order_by`` the row first in that order is kept; without it the
-    row that is smallest as a whole, which is repeatable. Done as an
+    With ``order_by`` (value columns compared in ascending order; negate a
+    numeric column to prefer large values) the row that comes first is
+    kept; without it the row that is smallest as a whole, which is
+    repeatable. Done as an
     aggregation, so repeated keys are combined before the shuffle.
     """
     row = _whole_row(features)
