@@ -126,6 +126,24 @@ def diff_ignoring_sentinel(expected: DataFrame, actual: DataFrame, key: str = KE
     return hide_sentinel_pairs(diff_cells(expected, actual, None, key), sentinel)
 
 
+def align_tables(expected: DataFrame, actual: DataFrame, key: str = KEY, how: str = "inner") -> DataFrame:
+    """Expected and actual values side by side per key, for the shared columns.
+
+    ``inner`` keeps the shared keys (non-NULL, once on each side); ``full``
+    keeps every key, with NULL values on a side that lacks it. Values are
+    unchanged (NaN stays NaN); columns are ``expected_<c>`` and ``actual_<c>``.
+    """
+    cols = shared_columns(expected, actual, key)
+    pairs = paired_rows(expected, actual, cols, key, nan_is_null=False)
+    if how == "inner":
+        pairs = _shared(pairs, key)
+    elif how != "full":
+        raise ValueError("how must be 'inner' or 'full'")
+    return pairs.select(
+        F.col(key), *[F.col(f"e.{c}").alias(f"expected_{c}") for c in cols], *[F.col(f"a.{c}").alias(f"actual_{c}") for c in cols]
+    )
+
+
 def common_sessions(expected: DataFrame, actual: DataFrame, key: str = KEY) -> DataFrame:
     """Distinct non-NULL keys present in both tables."""
     return expected.select(key).where(F.col(key).isNotNull()).intersect(actual.select(key))

@@ -8,6 +8,8 @@ output use the session's shared checkpoint folder for it.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.functions import prompts, usage
@@ -17,7 +19,8 @@ from sessionlens.plans.incremental import build_session_features, read_output
 from sessionlens.session import scratch_path
 from sessionlens.sources.ingest import read_raw, type_rows
 from sessionlens.sources.tables import feature_records as records_of
-from sessionlens.sources.tables import read_features, read_table, table_path
+from sessionlens.plans.feature_job import run_feature_build
+from sessionlens.sources.tables import read_features, read_table, run_stored_query, table_path
 from sessionlens.streaming import tables as streams
 from sessionlens.streaming.late import late_attempts as late_rows
 
@@ -172,6 +175,22 @@ def late_attempts(spark: SparkSession, root: str) -> DataFrame:
     return late_rows(spark.read.parquet(table_path(root, "exercise_results")))
 
 
+def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The attempt table read with its declared schema."""
+    return _attempts(spark, root)
+
+
+def sql_file_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per-session totals from the stored SQL query, run over the attempt table."""
+    path = str(resources.files("sessionlens.sources.stored").joinpath("session_totals.sql"))
+    return run_stored_query(spark, path, {"keep_null_key": True}, attempts=_attempts(spark, root))
+
+
+def parquet_sink(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table written to shared storage, replacing earlier output, and read back."""
+    return run_feature_build(spark, table_path(root, "exercise_results"), scratch_path(spark, "features"))
+
+
 # --- feature tables ----------------------------------------------------------
 
 
@@ -223,6 +242,11 @@ def most_incorrect_frequency(spark: SparkSession, root: str) -> DataFrame:
 # --- comparing two feature runs ------------------------------------------------
 
 
+def align_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and actual feature values side by side for the shared keys."""
+    return compare.align_tables(_expected(spark, root), _actual(spark, root))
+
+
 def common_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Session keys present in both feature runs."""
     return compare.common_sessions(_expected(spark, root), _actual(spark, root))
