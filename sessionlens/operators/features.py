@@ -72,11 +72,31 @@ def merge_partials(partials: DataFrame, reasons: Sequence[str] = LEAVE_REASONS)
     return partials.groupBy(KEY, NAME).agg(*aggs)
 
 
-def features_from_partials(partials: DataFrame, reasons: Sequence[str] = LEAVE_REASONS, no_mistakes: str = NO_MISTAKES) -> DataFrame:
+def tie_break(seed: int | None) -> Column:
+    """Order among exercises tied on wrong repetitions.
+
+    Without a seed ties go to the smallest name; with a seed to the
+    smallest seeded hash of (session, name), a repeatable random pick that
+    does not depend on row order or partitioning.
+    """
+    if seed is None:
+        return F.lit(0).cast("bigint")
+    return F.xxhash64(F.lit(seed), F.col(KEY), F.col(NAME))
+
+
+def features_from_partials(
+    partials: DataFrame, reasons: Sequence[str] = LEAVE_REASONS, no_mistakes: str = NO_MISTAKES, tie_seed: int | None = None
+) -> DataFrame:
     """The 33-column feature row per session from (session, exercise) partials."""
     name = F.col(NAME)
     wrong = F.col("_wrong")
-    worst_key = F.struct(wrong.isNull().alias("total_null"), (-wrong).alias("neg_total"), name.isNull().alias("name_null"), name.alias("name"))
+    worst_key = F.struct(
+        wrong.isNull().alias("total_null"),
+        (-wrong).alias("neg_total"),
+        tie_break(tie_seed).alias("tie"),
+        name.isNull().alias("name_null"),
+        name.alias("name"),
+    )
     counts = [f"leave_exercise_{r}" for r in reasons] + ["prescribed_repeats", "training_time", "_rows"]
     per_session = partials.groupBy(KEY).agg(
         *[F.max(c).alias(c) for c in SESSION_ATTRIBUTES + QUALITY_REASONS],
@@ -113,9 +133,13 @@ def features_from_partials(partials: DataFrame, reasons: Sequence[str] = LEAVE_R
     return out
 
 
-def session_features(attempts: DataFrame, reasons: Sequence[str] = LEAVE_REASONS) -> DataFrame:
-    """Roll attempts up into one feature row per session (33 columns)."""
-    out = features_from_partials(exercise_partials(attempts, reasons), reasons)
+def session_features(attempts: DataFrame, reasons: Sequence[str] = LEAVE_REASONS, tie_seed: int | None = None) -> DataFrame:
+    """Roll attempts up into one feature row per session (33 columns).
+
+    ``tie_seed`` picks among exercises tied for most wrong repetitions by a
+    seeded hash instead of by smallest name.
+    """
+    out = features_from_partials(exercise_partials(attempts, reasons), reasons, tie_seed=tie_seed)
     if list(reasons) == list(LEAVE_REASONS):
         out = out.select(*FEATURE_COLUMNS)
     return out
@@ -171,15 +195,16 @@ def wrong_repeats_by_exercise(attempts: DataFrame) -> DataFrame:
     )
 
 
-def most_incorrect_exercise(attempts: DataFrame, no_mistakes: str = NO_MISTAKES) -> DataFrame:
+def most_incorrect_exercise(attempts: DataFrame, no_mistakes: str = NO_MISTAKES, tie_seed: int | None = None) -> DataFrame:
     """Per session, the exercise with the largest wrong-repetition total.
 
-    Ties go to the smallest name (NULL last); a largest total of 0 gives
-    the text ``'None'``; when every total is NULL the smallest name wins.
+    Ties go to the smallest name (NULL last), or to a seeded random pick
+    with ``tie_seed``; a largest total of 0 gives the text ``'None'``;
+    when every total is NULL the smallest name wins.
     """
     totals = attempts.groupBy(KEY, NAME).agg(F.sum("wrong_repeats").alias("t"))
     t, name = F.col("t"), F.col(NAME)
-    key = F.struct(t.isNull(), -t, name.isNull(), name)
+    key = F.struct(t.isNull(), -t, tie_break(tie_seed), name.isNull(), name)
     return totals.groupBy(KEY).agg(F.max(t).alias("max_total_wrong_repeats"), F.min_by(name, key).alias("_worst")).select(
         KEY,
         "max_total_wrong_repeats",

@@ -122,3 +122,14 @@ def test_single_purpose_views_agree_with_full_build(spark, odd):
         )
     )
     assert bad.count() == 0
+
+
+def test_seeded_tie_break_picks_a_tied_name(spark):
+    rows = [attempt(f"S{i}", exercise_name=n, wrong_repeats=2) for i in range(40) for n in ("a", "b", "c")]
+    df = attempts_df(spark, rows)
+    picks = {r.session_group: r.exercise_with_most_incorrect for r in features.session_features(df, tie_seed=11).collect()}
+    assert set(picks.values()) <= {"a", "b", "c"} and len(set(picks.values())) > 1
+    again = {r.session_group: r.exercise_with_most_incorrect for r in features.session_features(df.repartition(5), tie_seed=11).collect()}
+    assert picks == again
+    plain = {r.exercise_with_most_incorrect for r in features.session_features(df).collect()}
+    assert plain == {"a"}
