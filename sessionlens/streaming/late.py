@@ -12,8 +12,10 @@ order is the order of the files (modification time, then path) and of the
 rows inside each file.
 
 The computation is distributed: micro-batch maxima come from one
-aggregation, the running maximum runs over the small table of
-micro-batches, and rows are matched to their micro-batch with a join.
+aggregation, and the running maximum is taken in two levels, inside each
+file over its micro-batches (a window per file) and across files over one
+row per file, so no task sees more than one file's micro-batches or the
+list of files. Rows are matched to their micro-batch with a join.
 """
 
 from __future__ import annotations
@@ -41,15 +43,25 @@ def late_attempts(raw: DataFrame, allowed_lateness: str = "1 hour", rows_per_bat
     metadata gives each row's arrival position.
     """
     rows = with_arrival(raw).withColumn("_chunk", F.floor(F.col("_row") / F.lit(rows_per_batch)).cast("bigint"))
-    chunk_keys = ["_file_time", "_file", "_chunk"]
-    chunks = rows.groupBy(*chunk_keys).agg(F.max("recorded_at").alias("_max_ts"))
-    order = Window.orderBy(*chunk_keys)
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    file_keys = ["_file_time", "_file"]
+    chunk_keys = file_keys + ["_chunk"]
+    chunks = rows.groupBy(*chunk_keys).agg(F.max("recorded_at").alias("_max_ts"), F.count(F.lit(1)).alias("_n"))
+    files = chunks.groupBy(*file_keys).agg(F.max("_max_ts").alias("_file_max"), F.count(F.lit(1)).alias("_chunks"))
+    file_order = Window.orderBy(*file_keys)
+    files = files.select(
+        *file_keys,
+        F.max("_file_max").over(file_order.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_file"),
+        F.coalesce(F.sum("_chunks").over(file_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_chunks_before"),
+    )
+    in_file = Window.partitionBy(*file_keys).orderBy("_chunk")
     lateness = F.expr(f"INTERVAL {allowed_lateness}")
-    chunks = chunks.select(
+    chunks = chunks.join(files, file_keys).select(
         *chunk_keys,
-        F.row_number().over(order).alias("arrival_batch"),
-        (F.max("_max_ts").over(earlier) - lateness).alias("watermark"),
+        (F.col("_chunks_before") + F.row_number().over(in_file)).alias("arrival_batch"),
+        (
+            F.greatest(F.col("_before_file"), F.max("_max_ts").over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+            - lateness
+        ).alias("watermark"),
     )
     joined = rows.join(chunks, chunk_keys)
     late = F.coalesce(F.col("recorded_at") < F.col("watermark"), F.lit(False))

@@ -25,3 +25,25 @@ def test_late_flags_match_a_row_by_row_replay(spark):
         times = [ts for _, _, ts in rows[start:start + 3] if ts is not None]
         if times:
             seen_max = max([seen_max] + times if seen_max else times)
+
+
+def test_watermark_carries_across_files(spark):
+    import glob
+
+    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    first = [("S", i, base + dt.timedelta(hours=h)) for i, h in enumerate([1, 9, 2, 3])]
+    second = [("S", 10 + i, base + dt.timedelta(hours=h)) for i, h in enumerate([5, 7, 10, 2])]
+    folder = tempfile.mkdtemp(prefix="late2-")
+    scratch = tempfile.mkdtemp(prefix="late2w-")
+    for n, (rows, mtime) in enumerate([(first, 1_000_000), (second, 2_000_000)]):
+        out = os.path.join(scratch, str(n))
+        spark.createDataFrame(rows, "session_group string, session_exercise_result_id bigint, recorded_at timestamp").coalesce(1).write.parquet(out)
+        (written,) = glob.glob(os.path.join(out, "*.parquet"))
+        target = os.path.join(folder, f"f{n}.parquet")
+        os.rename(written, target)
+        os.utime(target, (mtime, mtime))
+    out = {r.session_exercise_result_id: r for r in late_attempts(spark.read.parquet(folder), "1 hour", rows_per_batch=2).collect()}
+    # Batches in arrival order: [1h, 9h], [2h, 3h], [5h, 7h], [10h, 2h]; watermark after the first batch is 8h.
+    assert [out[i].arrival_batch for i in (0, 2, 10, 12)] == [1, 2, 3, 4]
+    assert {i for i, r in out.items() if r.is_late} == {2, 3, 10, 11, 13}
+    assert out[13].seconds_behind_watermark == 6 * 3600
