@@ -12,10 +12,11 @@ order is the order of the files (modification time, then path) and of the
 rows inside each file.
 
 The computation is distributed: micro-batch maxima come from one
-aggregation, and the running maximum is taken in two levels, inside each
-file over its micro-batches (a window per file) and across files over one
-row per file, so no task sees more than one file's micro-batches or the
-list of files. Rows are matched to their micro-batch with a join.
+aggregation, and the running maximum is taken in three levels (across
+files over one row per file, inside a file over blocks of micro-batches,
+and inside a block), so no window task sees more than the list of files,
+one file's blocks or one block, even when one file holds most rows. Rows
+are matched to their micro-batch with a join.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 
 from sessionlens.schemas import KEY
 
+# Micro-batches per block of the running maximum inside a file.
+BLOCK = 1024
+
 
 def with_arrival(raw: DataFrame) -> DataFrame:
     """Add arrival coordinates from the file metadata of a Parquet read."""
@@ -36,7 +40,7 @@ def with_arrival(raw: DataFrame) -> DataFrame:
     )
 
 
-def late_attempts(raw: DataFrame, allowed_lateness: str = "1 hour", rows_per_batch: int = 1000) -> DataFrame:
+def late_attempts(raw: DataFrame, allowed_lateness: str = "1 hour", rows_per_batch: int = 1000, block: int = BLOCK) -> DataFrame:
     """Every attempt row with its micro-batch, that batch's watermark and a late flag.
 
     ``raw`` must be a Parquet read of the attempt files, so that file
@@ -44,24 +48,31 @@ def late_attempts(raw: DataFrame, allowed_lateness: str = "1 hour", rows_per_bat
     """
     rows = with_arrival(raw).withColumn("_chunk", F.floor(F.col("_row") / F.lit(rows_per_batch)).cast("bigint"))
     file_keys = ["_file_time", "_file"]
+    block_keys = file_keys + ["_block"]
     chunk_keys = file_keys + ["_chunk"]
-    chunks = rows.groupBy(*chunk_keys).agg(F.max("recorded_at").alias("_max_ts"), F.count(F.lit(1)).alias("_n"))
-    files = chunks.groupBy(*file_keys).agg(F.max("_max_ts").alias("_file_max"), F.count(F.lit(1)).alias("_chunks"))
-    file_order = Window.orderBy(*file_keys)
+    chunks = rows.groupBy(*chunk_keys).agg(F.max("recorded_at").alias("_max_ts"))
+    chunks = chunks.withColumn("_block", F.floor(F.col("_chunk") / F.lit(block)).cast("bigint"))
+    # Running maximum in three levels, each window over a bounded number of rows.
+    blocks = chunks.groupBy(*block_keys).agg(F.max("_max_ts").alias("_block_max"))
+    files = chunks.groupBy(*file_keys).agg(F.max("_max_ts").alias("_file_max"), F.max("_chunk").alias("_last"))
+    earlier = Window.unboundedPreceding
+    before_file = Window.orderBy(*file_keys).rowsBetween(earlier, -1)
     files = files.select(
         *file_keys,
-        F.max("_file_max").over(file_order.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_file"),
-        F.coalesce(F.sum("_chunks").over(file_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_chunks_before"),
+        F.max("_file_max").over(before_file).alias("_before_file"),
+        # Micro-batches are numbered in arrival order: chunks of earlier files first.
+        F.coalesce(F.sum(F.col("_last") + 1).over(before_file), F.lit(0)).alias("_batches_before"),
+    )
+    blocks = blocks.select(
+        *block_keys,
+        F.max("_block_max").over(Window.partitionBy(*file_keys).orderBy("_block").rowsBetween(earlier, -1)).alias("_before_block"),
     )
-    in_file = Window.partitionBy(*file_keys).orderBy("_chunk")
+    in_block = Window.partitionBy(*block_keys).orderBy("_chunk")
     lateness = F.expr(f"INTERVAL {allowed_lateness}")
-    chunks = chunks.join(files, file_keys).select(
+    chunks = chunks.join(blocks, block_keys).join(files, file_keys).select(
         *chunk_keys,
-        (F.col("_chunks_before") + F.row_number().over(in_file)).alias("arrival_batch"),
-        (
-            F.greatest(F.col("_before_file"), F.max("_max_ts").over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
-            - lateness
-        ).alias("watermark"),
+        (F.col("_batches_before") + F.col("_chunk") + 1).alias("arrival_batch"),
+        (F.greatest("_before_file", "_before_block", F.max("_max_ts").over(in_block.rowsBetween(earlier, -1))) - lateness).alias("watermark"),
     )
     joined = rows.join(chunks, chunk_keys)
     late = F.coalesce(F.col("recorded_at") < F.col("watermark"), F.lit(False))

@@ -12,7 +12,7 @@ def test_late_flags_match_a_row_by_row_replay(spark):
     folder = tempfile.mkdtemp(prefix="late-")
     path = os.path.join(folder, "a.parquet")
     spark.createDataFrame(rows, "session_group string, session_exercise_result_id bigint, recorded_at timestamp").coalesce(1).write.parquet(path)
-    out = {r.session_exercise_result_id: r for r in late_attempts(spark.read.parquet(path), "1 hour", rows_per_batch=3).collect()}
+    out = {r.session_exercise_result_id: r for r in late_attempts(spark.read.parquet(path), "1 hour", rows_per_batch=3, block=2).collect()}
     # Replay: micro-batches of three rows; the watermark of a batch is the
     # largest time of earlier batches minus one hour.
     seen_max = None
@@ -43,6 +43,8 @@ def test_watermark_carries_across_files(spark):
         os.rename(written, target)
         os.utime(target, (mtime, mtime))
     out = {r.session_exercise_result_id: r for r in late_attempts(spark.read.parquet(folder), "1 hour", rows_per_batch=2).collect()}
+    blocks_of_one = {r.session_exercise_result_id: r for r in late_attempts(spark.read.parquet(folder), "1 hour", rows_per_batch=2, block=1).collect()}
+    assert {k: (r.is_late, r.arrival_batch) for k, r in out.items()} == {k: (r.is_late, r.arrival_batch) for k, r in blocks_of_one.items()}
     # Batches in arrival order: [1h, 9h], [2h, 3h], [5h, 7h], [10h, 2h]; watermark after the first batch is 8h.
     assert [out[i].arrival_batch for i in (0, 2, 10, 12)] == [1, 2, 3, 4]
     assert {i for i, r in out.items() if r.is_late} == {2, 3, 10, 11, 13}
