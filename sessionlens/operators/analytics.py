@@ -147,7 +147,8 @@ def most_incorrect_frequency(features: DataFrame, n: int = 10, no_mistakes: str
 def nok_sessions_without_request(features: DataFrame, requests: DataFrame) -> DataFrame:
     """Not-OK session keys that no request names exactly, with their smallest patient id."""
     nok = features.groupBy(KEY).agg(F.max(is_nok(features)).alias("_nok"), F.min("patient_id").alias("patient_id"))
-    return nok.where(F.col("_nok")).join(requests.select(KEY), KEY, "left_anti").select(KEY, "patient_id")
+    requested = requests.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    return nok.where(F.col("_nok")).join(requested, KEY, "left_anti").select(KEY, "patient_id")
 
 
 def daily_activity(attempts: DataFrame) -> DataFrame:

@@ -151,7 +151,9 @@ def common_sessions(expected: DataFrame, actual: DataFrame, key: str = KEY) -> D
 
 def restrict_to_common_keys(expected: DataFrame, actual: DataFrame, key: str = KEY) -> DataFrame:
     """Rows of ``expected`` whose key appears in ``actual``; NULL never matches."""
-    return expected.join(actual.select(key), key, "left_semi")
+    # Keys are de-duplicated first, so a heavily repeated key on the actual
+    # side does not multiply the join's build side.
+    return expected.join(actual.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
 
 
 def key_counts(expected: DataFrame, actual: DataFrame, key: str = KEY) -> DataFrame:
