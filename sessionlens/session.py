@@ -12,10 +12,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; callers may override any of them.
+# Adaptive execution re-plans joins from runtime sizes, coalesces small
+# shuffle partitions and splits skewed join partitions; shuffle partitions
+# aim at about 128 MB each, and Arrow batches stay small enough for long
+# prompt and reply texts.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
