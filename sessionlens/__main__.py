@@ -21,6 +21,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("features", help="build the session feature table from attempt files")
     p.add_argument("--attempts", required=True)
     p.add_argument("--out", required=True)
+    p.add_argument("--stored-query", action="store_true", help="run the stored SQL query instead of the DataFrame plan")
 
     p = sub.add_parser("report", help="run one report over a folder of tables and write it")
     p.add_argument("name")
@@ -57,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "features":
         from sessionlens.plans.feature_job import run_feature_build
 
-        run_feature_build(spark, args.attempts, args.out)
+        run_feature_build(spark, args.attempts, args.out, stored_query=args.stored_query)
     elif args.command == "report":
         from sessionlens.plans import from_tables
 

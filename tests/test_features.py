@@ -133,3 +133,14 @@ def test_seeded_tie_break_picks_a_tied_name(spark):
     assert picks == again
     plain = {r.exercise_with_most_incorrect for r in features.session_features(df).collect()}
     assert plain == {"a"}
+
+
+def test_stored_query_gives_the_same_features(spark, odd):
+    from sessionlens.plans.feature_job import stored_query_features
+    from sessionlens.sources.tables import read_table
+
+    att = read_table(spark, odd, "exercise_results")
+    a = stored_query_features(spark, att)
+    b = features.session_features(att)
+    assert a.columns == b.columns
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
