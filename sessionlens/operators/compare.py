@@ -144,6 +144,21 @@ def align_tables(expected: DataFrame, actual: DataFrame, key: str = KEY, how: st
     )
 
 
+def diff_masked(expected: DataFrame, actual: DataFrame, key: str = KEY) -> DataFrame:
+    """Every shared key and shared column side by side, with equal cells blanked.
+
+    A cell pair is NULL on both sides where the values are equal (both
+    missing counts as equal); where they differ both values are kept.
+    """
+    cols = shared_columns(expected, actual, key)
+    shared = _shared(paired_rows(expected, actual, cols, key), key)
+    out = [F.col(key)]
+    for c in cols:
+        differs = _differs(F.col(f"e.{c}"), F.col(f"a.{c}"))
+        out += [F.when(differs, F.col(f"e.{c}")).alias(f"expected_{c}"), F.when(differs, F.col(f"a.{c}")).alias(f"actual_{c}")]
+    return shared.select(*out)
+
+
 def common_sessions(expected: DataFrame, actual: DataFrame, key: str = KEY) -> DataFrame:
     """Distinct non-NULL keys present in both tables."""
     return expected.select(key).where(F.col(key).isNotNull()).intersect(actual.select(key))

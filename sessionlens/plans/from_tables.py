@@ -247,6 +247,11 @@ def align_tables(spark: SparkSession, root: str) -> DataFrame:
     return compare.align_tables(_expected(spark, root), _actual(spark, root))
 
 
+def diff_masked(spark: SparkSession, root: str) -> DataFrame:
+    """Both feature runs side by side per shared key, equal cells blanked."""
+    return compare.diff_masked(_expected(spark, root), _actual(spark, root))
+
+
 def common_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Session keys present in both feature runs."""
     return compare.common_sessions(_expected(spark, root), _actual(spark, root))
