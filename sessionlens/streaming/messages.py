@@ -43,7 +43,7 @@ def streaming_message_generation(
     def answer(batch: DataFrame, batch_id: int) -> None:
         chat = store_chat_requests(spark, with_request_hash(chat_requests(batch, features, templates, default_model)), store)
         send_pending(spark, chat, client_factory, store, policy, max_in_flight, max_tasks)
-        out = message_results(spark, batch, features, templates, prices, chat, store, encoding)
+        out = message_results(spark, batch, templates, prices, chat, store, encoding)
         out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{store}/results/batch={batch_id}")
 
     stream = file_stream(spark, requests_dir, REQUEST_SCHEMA, file_glob, max_files_per_trigger)
