@@ -11,6 +11,7 @@ from sessionlens.sqlfiles import sql_text
 from tests.fixtures import attempt, attempts_df
 from tests.oracle import rows_of_spark, rows_of_sql
 
+
 def maybe(strategy):
     return st.one_of(st.none(), strategy)
 
