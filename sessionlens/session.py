@@ -73,3 +73,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def glob_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths matching a Hadoop glob pattern (empty when none match)."""
+    fs, hpath = _fs(spark, pattern)
+    found = fs.globStatus(hpath)
+    return [] if found is None else [str(st.getPath()) for st in found]
