@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlens.operators.features import KEY, NAME, ORDER
+from sessionlens.operators.features import KEY, NAME, ORDER, tie_break
 
 
 def number_within_groups(
@@ -64,17 +64,17 @@ def number_within_groups(
     return joined.withColumn(out_col, number).drop("_g", "_part", "_pos", "_first", "_offset")
 
 
-def rank_exercises_by_errors(attempts: DataFrame) -> DataFrame:
+def rank_exercises_by_errors(attempts: DataFrame, tie_seed: int | None = None) -> DataFrame:
     """Number each session's exercises by total wrong repetitions, largest first.
 
     NULL totals come last; ties are ordered by name (NULL last) so reruns
-    give the same numbers.
+    give the same numbers, or by a seeded hash with ``tie_seed``.
     """
     totals = attempts.groupBy(KEY, NAME).agg(F.sum("wrong_repeats").alias("total_wrong_repeats"))
     ranked = number_within_groups(
         totals,
         [KEY],
-        [F.col("total_wrong_repeats").desc_nulls_last(), F.col(NAME).asc_nulls_last()],
+        [F.col("total_wrong_repeats").desc_nulls_last(), tie_break(tie_seed).asc(), F.col(NAME).asc_nulls_last()],
         out_col="rank_incorrect",
     )
     return ranked.select(KEY, NAME, "total_wrong_repeats", "rank_incorrect")

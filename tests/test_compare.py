@@ -50,3 +50,13 @@ def test_one_sided_and_common(spark):
     assert {(r.session_group, r.side, r.rows) for r in compare.one_sided_keys(e, a).collect()} == {("only_e", "expected", 1), ("only_a", "actual", 1)}
     assert {r.session_group for r in compare.common_sessions(e, a).collect()} == {"k1", "k2", "k3", "dup"}
     assert compare.restrict_to_common_keys(e, a).count() == 5
+
+
+def test_diff_cells_for_chosen_columns(spark):
+    import pytest
+
+    e, a = _tables(spark)
+    only_a = {(r.session_group, r.column_name) for r in compare.diff_cells(e, a, ["a"]).collect()}
+    assert only_a == {("k3", "a")}
+    with pytest.raises(ValueError, match="not shared"):
+        compare.diff_cells(e, a, ["build_tag"])

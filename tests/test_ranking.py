@@ -22,3 +22,12 @@ def test_hot_group_with_tied_orders_is_numbered_without_gaps(spark):
     hot = got.where("g = 'hot'").collect()
     assert sorted(r["row_num"] for r in hot) == list(range(1, 4001))
     assert max(r["row_num"] for r in hot if r["o"] == 0) < min(r["row_num"] for r in hot if r["o"] == 1)
+
+
+def test_seeded_exercise_ranking_keeps_totals_in_order(spark):
+    from sessionlens.operators.ranking import rank_exercises_by_errors
+    from tests.fixtures import attempt, attempts_df
+
+    rows = [attempt("S", exercise_name=n, wrong_repeats=w) for n, w in [("a", 2), ("b", 2), ("c", 5), ("d", None)]]
+    out = {r.exercise_name: r.rank_incorrect for r in rank_exercises_by_errors(attempts_df(spark, rows), tie_seed=3).collect()}
+    assert out["c"] == 1 and {out["a"], out["b"]} == {2, 3} and out["d"] == 4
