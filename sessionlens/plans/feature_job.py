@@ -29,5 +29,7 @@ def run_feature_build(spark: SparkSession, attempts_path: str, features_path: st
     """
     attempts = spark.read.schema(ATTEMPT_SCHEMA).parquet(attempts_path)
     built = stored_query_features(spark, attempts) if stored_query else session_features(attempts)
-    write_table(built, features_path)
+    # One row per session: range partitioning by key keeps files disjoint
+    # in key so that lookups skip whole files.
+    write_table(built, features_path, range_partition=True)
     return spark.read.parquet(features_path)

@@ -69,13 +69,21 @@ def run_stored_query(
     return spark.sql(text, args=dict(args or {}), **frames)
 
 
-def write_table(df: DataFrame, path: str, sort_within_by: str | None = KEY) -> None:
+def write_table(df: DataFrame, path: str, sort_within_by: str | None = KEY, range_partition: bool = False) -> None:
     """Write a table as Parquet, replacing earlier output.
 
     Rows are sorted by the key inside each output file so that Parquet row
-    group statistics let later key lookups skip most of the file.
+    group statistics let later key lookups skip most of the file. With
+    ``range_partition`` the rows are first range-partitioned by the key,
+    so files hold disjoint key ranges and a lookup skips whole files; use
+    it for tables with about one row per key, where no key can overload a
+    partition.
     """
-    out = df.sortWithinPartitions(sort_within_by) if sort_within_by and sort_within_by in df.columns else df
+    out = df
+    if sort_within_by and sort_within_by in df.columns:
+        if range_partition:
+            out = out.repartitionByRange(F.col(sort_within_by).asc_nulls_last())
+        out = out.sortWithinPartitions(sort_within_by)
     out.write.mode("overwrite").parquet(path)
 
 

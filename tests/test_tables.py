@@ -88,3 +88,19 @@ def test_render_agrees_with_str_format(spark, body, values):
     df = spark.createDataFrame([tuple(values)], "a string, b string, c string")
     got = df.select(render(body, {f: F.col(f) for f in FIELDS})).first()[0]
     assert got == body.format(**dict(zip(FIELDS, values)))
+
+
+def test_range_partitioned_write_gives_disjoint_files(spark):
+    folder = tempfile.mkdtemp(prefix="ranged-")
+    df = spark.createDataFrame([(f"k{i:04d}", i) for i in range(2000)], "session_group string, v bigint").repartition(7)
+    # Small test data: keep adaptive execution from merging the ranges into one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_table(df, folder + "/t", range_partition=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    back = spark.read.parquet(folder + "/t")
+    spans = back.groupBy(F.input_file_name().alias("f")).agg(F.min("session_group").alias("lo"), F.max("session_group").alias("hi")).orderBy("lo").collect()
+    assert len(spans) > 1
+    assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
+    assert back.count() == 2000
