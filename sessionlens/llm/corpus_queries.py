@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import language, piece_codec, quality, secrets, sharding, simhash, topk
+from sessionlens.llm import decontamination, language, linededup, piece_codec, quality, secrets, sharding, simhash, topk, toxicity
+from sessionlens.session import ensure_checkpoints
 
 
 def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    ensure_checkpoints(spark)
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
@@ -88,3 +90,21 @@ def text_language(spark: SparkSession, tables: str) -> DataFrame:
     docs, fold = _read(spark, tables, "documents"), language.fold("doc_id", 4)
     found = language.predict(docs, language.fit(docs.where(fold != 2)))
     return found.select("doc_id", (fold == 2).alias("held_out"), "lang_pred", "score")
+
+
+def text_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability that a document is toxic; one fifth of the labels is held out."""
+    fold = language.fold("doc_id", 5)
+    labels = _read(spark, tables, "labels").where(fold != 0).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score_toxicity(_read(spark, tables, "documents"), labels)
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents, without lines that repeat a line of an earlier document or an earlier line of their own."""
+    return linededup.drop_repeated_lines(_read(spark, tables, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that contain a benchmark item, word for word or with other values."""
+    return decontamination.contained_items(_read(spark, tables, "documents"), _read(spark, tables, "benchmark"))
