@@ -7,6 +7,7 @@ every executor and the driver can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: in the cluster's shared folder, or on one machine in a fresh local one."""
+    context = spark.sparkContext
+    if context._jsc.sc().getCheckpointDir().isDefined():
+        return
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; executors need a shared folder for checkpoints")
+        root = tempfile.mkdtemp(prefix="sessionlens-")
+    context.setCheckpointDir(root)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
