@@ -31,6 +31,7 @@ WORD_SHARE = 1e-5  # so at most 100,000 words have an entry; the others count as
 PAIR_SHARE = 2e-6  # so at most 500,000 pairs of words have one
 DISCOUNT = 0.75
 CHANCE = 20.0  # least log-likelihood ratio (G) of counts that differ between the classes
+LABELLED = 50_000  # labelled texts that the class counts are taken from, at most
 PENDING = 1 << 21
 
 
@@ -215,14 +216,16 @@ def score_toxicity(
 ) -> DataFrame:
     """Probability that each text is toxic, learnt from ``labels`` (the id column and ``label``).
 
-    One in ``calibration_share`` of the labelled rows, by a hash of the id,
+    The class counts come from up to ``LABELLED`` rows of ``labels``,
+    chosen by a hash of the id; the shared counts from all texts. One in ``calibration_share`` of the labelled rows, by a hash of the id,
     only fits the curve from likelihoods to probabilities. Returns the id
     column and ``score`` of every row. Texts without words, NULL included,
     get the score of a text that speaks for neither class.
     """
     known = labels.where(F.col("label").isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max("label").alias("label"))
     aside = F.pmod(F.xxhash64(F.col(id_col)), F.lit(calibration_share)) == 0
-    model = fit(docs, docs.select(id_col, text_col).join(known.where(~aside), id_col), text_col)
+    chosen = known.where(~aside).orderBy(F.xxhash64(id_col, F.lit(1)), id_col).limit(LABELLED)
+    model = fit(docs, docs.select(id_col, text_col).join(F.broadcast(chosen), id_col), text_col)
     scored = differences(docs, model, id_col, text_col).checkpoint()
     slope, offset = calibrate(scored.join(known.where(aside), id_col))
     return scored.select(id_col, (1 / (1 + F.exp(-(F.col("difference") * slope + offset)))).alias("score"))
