@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACE = "▁"
-KEPT_CHUNKS = 250_000  # per worker and generation; only the speed depends on it
+KEPT_CHUNKS = 100_000  # per worker and generation; only the speed depends on it
 WIDTHS = (4, 7, 10, 13, 17, 24, 40)  # chunks are merged side by side in rows of these lengths; longer ones one by one
 PADDING = "\U0010ffff"  # no character; fills rows up
-BLOCK_CHARS = 3 << 20
+BLOCK_CHARS = 3 << 19
 
 _CHUNK = re.compile(" +[^ ]*")
 _CODECS: dict[str, PieceCodec] = {}
