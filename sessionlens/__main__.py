@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--encoding", default=None, help="tiktoken encoding name or rank-file path")
     p.add_argument("--max-in-flight", type=int, default=4)
-    p.add_argument("--max-tasks", type=int, default=None)
+    p.add_argument("--max-tasks", type=int, default=32)
 
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)

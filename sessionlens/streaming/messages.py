@@ -26,7 +26,7 @@ def streaming_message_generation(
     checkpoint: str,
     policy: RetryPolicy | None = None,
     max_in_flight: int = 4,
-    max_tasks: int | None = None,
+    max_tasks: int = 32,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     default_model: str = DEFAULT_MODEL,

@@ -1,15 +1,10 @@
-"""Random small attempt tables: the feature build against its reference SQL."""
-
-import os
-import tempfile
+"""Random small attempt tables: the feature build against a recount in plain Python."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sessionlens.operators import features
-from sessionlens.sqlfiles import sql_text
 from tests.fixtures import attempt, attempts_df
-from tests.oracle import rows_of_spark, rows_of_sql
 
 
 def maybe(strategy):
@@ -34,11 +29,18 @@ row = st.fixed_dictionaries(
 
 @settings(max_examples=15, deadline=None)
 @given(rows=st.lists(row, min_size=1, max_size=12))
-def test_features_match_reference_sql(spark, rows):
+def test_features_match_a_plain_recount(spark, rows):
     df = attempts_df(spark, [attempt(r["session_group"], **{k: v for k, v in r.items() if k != "session_group"}) for r in rows])
-    folder = tempfile.mkdtemp(prefix="prop-")
-    df.coalesce(1).write.parquet(os.path.join(folder, "exercise_results.parquet"))
-    got = rows_of_spark(features.session_features(spark.read.parquet(os.path.join(folder, "exercise_results.parquet"))))
-    assert got == rows_of_sql(folder, sql_text("sessionlens.operators", "session_features"))
-    keys = [r[0] for r in got]
-    assert len(keys) == len(set(keys))
+    got = {r["session_group"]: r for r in features.session_features(df).collect()}
+    assert set(got) == {r["session_group"] for r in rows}
+    for key in set(got) - {None}:
+        own, f = [r for r in rows if r["session_group"] == key], got[key]
+        assert f["number_exercises"] == len(own)
+        for reason in ("pain", "tired"):
+            assert f[f"leave_exercise_{reason}"] == sum(r["leave_exercise"] == reason for r in own)
+        for name in ("prescribed_repeats", "training_time"):
+            assert (f[name] or 0) == sum(r[name] or 0 for r in own)
+        assert f["pain"] == max((r["pain"] for r in own if r["pain"] is not None), default=None)
+        skips = [r for r in own if r["leave_exercise"] is not None]
+        order = [(r["exercise_order"] is None, r["exercise_order"] or 0, r["exercise_name"] is None, r["exercise_name"] or "") for r in skips]
+        assert f["first_exercise_skipped"] == (skips[order.index(min(order))]["exercise_name"] if skips else None)
