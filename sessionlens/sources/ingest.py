@@ -9,19 +9,26 @@ from pyspark.sql import types as T
 from sessionlens.schemas import ATTEMPT_SCHEMA
 
 
+# Column of a raw line that is no complete record; NULL for all others.
+BROKEN = "broken_line"
+
+
 def read_raw(spark: SparkSession, paths: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Read raw files without type inference.
 
     Parquet keeps its stored types; CSV and JSON read every field as text
     so that a value which does not fit its declared type is caught by the
-    typing step instead of silently guessed.
+    typing step instead of silently guessed. A cut-off JSON line, or a CSV
+    line with too few or too many fields, is kept in ``broken_line``.
     """
-    reader = spark.read.format(fmt)
+    if fmt not in ("csv", "json"):
+        return spark.read.format(fmt).load(paths)
+    reader = spark.read.format(fmt).option("columnNameOfCorruptRecord", BROKEN)
+    names = ATTEMPT_SCHEMA.fieldNames()
     if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema", "false")
-    elif fmt == "json":
-        reader = reader.option("primitivesAsString", "true")
-    return reader.load(paths)
+        reader = reader.option("header", "true")
+        names = spark.read.option("header", "true").csv(paths).columns  # reads the header line only
+    return reader.schema(T.StructType([T.StructField(n, T.StringType()) for n in [*names, BROKEN]])).load(paths)
 
 
 def type_rows(raw: DataFrame, schema: T.StructType = ATTEMPT_SCHEMA) -> tuple[DataFrame, DataFrame]:
@@ -31,7 +38,7 @@ def type_rows(raw: DataFrame, schema: T.StructType = ATTEMPT_SCHEMA) -> tuple[Da
     columns: absent columns are NULL, extra columns are dropped and text is
     kept unchanged. A row goes to the quarantine, with the raw values as
     text and a ``reason`` naming the columns that failed, when any non-NULL
-    raw value cannot be read as its declared type.
+    raw value cannot be read as its declared type, or when its line was broken.
     """
     present = set(raw.columns)
     typed: list[Column] = []
@@ -47,6 +54,8 @@ def type_rows(raw: DataFrame, schema: T.StructType = ATTEMPT_SCHEMA) -> tuple[Da
             value = src.try_cast(field.dataType)
             failures.append(F.when(src.isNotNull() & value.isNull(), F.lit(field.name)))
         typed.append(value.alias(field.name))
+    if BROKEN in present:
+        failures.append(F.when(F.col(BROKEN).isNotNull(), F.lit("the whole line")))
     reason = F.concat_ws(",", *failures) if failures else F.lit("")
     staged = raw.select(*typed, reason.alias("_reason"), *[F.col(c).cast("string").alias(f"_raw_{c}") for c in raw.columns])
     table = staged.where(F.col("_reason") == "").select(*schema.fieldNames())

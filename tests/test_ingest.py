@@ -2,7 +2,7 @@ import os
 import tempfile
 
 from sessionlens.schemas import ATTEMPT_SCHEMA
-from sessionlens.sources.ingest import read_raw, type_rows
+from sessionlens.sources.ingest import ingest_job, read_raw, type_rows
 from sessionlens.sources.tables import read_table, table_path
 
 
@@ -28,3 +28,22 @@ def test_csv_bad_values_go_to_quarantine(spark):
     assert rows["S1"].patient_age == 30 and rows["S1"].exercise_name == " squat " and rows["S1"].recorded_at is None
     q = quarantine.collect()
     assert len(q) == 1 and q[0].session_group == "S2" and "patient_age" in q[0].reason
+
+
+def test_broken_lines_go_to_quarantine(spark):
+    # The lines are broken on purpose.
+    folder = tempfile.mkdtemp(prefix="raw-")
+    files = {
+        "csv": "session_group,patient_age,exercise_name\nS1,30,squat\nS2,31\nS3,32,lunge,more\n",
+        "json": '{"session_group": "S1", "patient_age": 30, "exercise_name": "squat"}\n{"session_group": "S2", "patient_a\n',
+    }
+    for fmt, text in files.items():
+        path, table, quarantine = (os.path.join(folder, f"{name}.{fmt}") for name in ("raw", "table", "quarantine"))
+        with open(path, "w") as fh:
+            fh.write(text)
+        ingest_job(spark, path, table, quarantine, fmt)
+        rows = spark.read.parquet(table).collect()
+        assert [(r.session_group, r.patient_age, r.exercise_name) for r in rows] == [("S1", 30, "squat")]
+        broken = spark.read.parquet(quarantine).collect()
+        assert len(broken) == text.count("\n") - (2 if fmt == "csv" else 1)
+        assert all("whole line" in r.reason for r in broken)
