@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionlens.llm.bytewords import Block, plain_words, text_blocks
+from sessionlens.llm.bytewords import Block, distinct, plain_words, text_blocks
 
 WORD_SHARE = 1e-5  # so at most 100,000 words have an entry; the others count as one rare word
 PAIR_SHARE = 2e-6  # so at most 500,000 pairs of words have one
@@ -56,7 +56,7 @@ def _numbered(block: Block, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _once(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Each key once for every document that has it; keys are below 2**48."""
-    return np.unique((keys.astype(np.uint64) << np.uint64(16)) | docs.astype(np.uint64)) >> np.uint64(16)
+    return distinct((keys.astype(np.uint64) << np.uint64(16)) | docs.astype(np.uint64)) >> np.uint64(16)
 
 
 def _beyond_chance(ordinary: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
@@ -217,9 +217,9 @@ def score_toxicity(
     """Probability that each text is toxic, learnt from ``labels`` (the id column and ``label``).
 
     The class counts come from up to ``LABELLED`` rows of ``labels``,
-    chosen by a hash of the id; the shared counts from all texts. One in ``calibration_share`` of the labelled rows, by a hash of the id,
-    only fits the curve from likelihoods to probabilities. Returns the id
-    column and ``score`` of every row. Texts without words, NULL included,
+    chosen by a hash of the id; the shared counts from all texts. One in
+    ``calibration_share`` of the labelled rows, by a hash of the id, only
+    fits the curve from likelihoods to probabilities. Returns the id column and ``score`` of every row. Texts without words, NULL included,
     get the score of a text that speaks for neither class.
     """
     known = labels.where(F.col("label").isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max("label").alias("label"))
