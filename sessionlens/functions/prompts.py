@@ -107,13 +107,13 @@ def user_prompt_column(features: DataFrame, bodies: Mapping[str, str]) -> Column
 
 def scenario_prompt(features: DataFrame, templates: DataFrame) -> DataFrame:
     """Each session's scenario text, chosen by its OK or not-OK flag."""
-    bodies = load_current_templates(templates)
+    bodies = load_current_templates(templates, TEMPLATE_NAMES)
     return features.select(F.col(KEY), is_nok(features).alias("is_nok"), scenario_column(features, bodies).alias("scenario_description"))
 
 
 def user_prompt(features: DataFrame, templates: DataFrame) -> DataFrame:
     """The full user prompt of each feature row."""
-    bodies = load_current_templates(templates)
+    bodies = load_current_templates(templates, TEMPLATE_NAMES)
     return features.select(F.col(KEY), user_prompt_column(features, bodies).alias("user_prompt"))
 
 
@@ -150,7 +150,7 @@ def chat_requests(
 
     Keys match exactly; unfound requests give no row.
     """
-    bodies = load_current_templates(templates)
+    bodies = load_current_templates(templates, TEMPLATE_NAMES)
     # Only sessions that were requested are rendered.
     requested = features.join(requests.select(KEY).where(F.col(KEY).isNotNull()).distinct(), KEY, "left_semi")
     prompts = session_prompts(requested, bodies)
@@ -175,7 +175,7 @@ def review_sample(features: DataFrame, templates: DataFrame, seed: int = 0) -> D
     taken by an aggregation, so the same seed gives the same rows on any
     partitioning and no group is sorted in one task.
     """
-    bodies = load_current_templates(templates)
+    bodies = load_current_templates(templates, TEMPLATE_NAMES)
     row = F.struct(*[F.col(c) for c in features.columns])
     score = F.struct(F.xxhash64(F.lit(seed), F.to_json(row)), F.to_json(row))
     picked = (

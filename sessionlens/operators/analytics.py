@@ -223,3 +223,45 @@ def therapy_skip_rates(attempts: DataFrame) -> DataFrame:
         F.count_if(F.col(KEY).isNotNull() & F.col("early")).alias("sessions_left_early"),
     )
     return agg.withColumn("skip_share", (F.col("skipped") / F.col("attempts")).cast("double"))
+
+
+def patient_adherence(attempts: DataFrame) -> DataFrame:
+    """Per patient: share of prescribed repetitions done, and days between sessions.
+
+    An attempt uploaded twice counts once. Repetitions count where all
+    three numbers are known. A session's day is that of its first attempt.
+    """
+    counts = ["prescribed_repeats", "correct_repeats", "wrong_repeats"]
+    # Copies agree in every column; a hash of the whole row stands for the columns not used here.
+    whole = F.xxhash64(*attempts.columns, *[F.col(c).isNull() for c in attempts.columns])
+    rows = attempts.where(F.col("patient_id").isNotNull()).select("patient_id", KEY, "recorded_at", *counts, whole.alias("_row")).distinct()
+    known = F.col("prescribed_repeats").isNotNull() & F.col("correct_repeats").isNotNull() & F.col("wrong_repeats").isNotNull()
+    sessions = rows.groupBy("patient_id", KEY).agg(
+        F.min("recorded_at").alias("_start"),
+        F.sum(F.when(known, F.col("prescribed_repeats"))).alias("prescribed"),
+        F.sum(F.when(known, F.col("correct_repeats") + F.col("wrong_repeats"))).alias("done"),
+    )
+    day = F.when(F.col(KEY).isNotNull(), utc_day(F.col("_start"))).alias("day")
+    days = sessions.groupBy("patient_id", day).agg(F.count(KEY).alias("sessions"), F.sum("prescribed").alias("prescribed"), F.sum("done").alias("done"))
+    # A patient has one row per calendar day here, so the window stays small.
+    gap = F.date_diff("day", F.lag("day").over(Window.partitionBy("patient_id").orderBy("day")))
+    out = days.withColumn("gap", gap).groupBy("patient_id").agg(
+        F.sum("sessions").alias("sessions"),
+        F.coalesce(F.sum("prescribed"), F.lit(0)).alias("prescribed_repeats"),
+        F.coalesce(F.sum("done"), F.lit(0)).alias("done_repeats"),
+        F.sum(F.when(F.col("day").isNotNull(), F.col("sessions"))).alias("_dated"),
+        F.date_diff(F.max("day"), F.min("day")).alias("_span"),
+        F.max("gap").alias("_longest"),
+        F.max("day").alias("last_session_day"),
+    )
+    several = F.col("_dated") > 1
+    return out.select(
+        "patient_id",
+        "sessions",
+        "prescribed_repeats",
+        "done_repeats",
+        F.try_divide("done_repeats", "prescribed_repeats").cast("double").alias("share_done"),
+        F.when(several, F.col("_span") / (F.col("_dated") - 1)).cast("double").alias("mean_gap_days"),
+        F.when(several, F.coalesce("_longest", F.lit(0))).cast("bigint").alias("longest_gap_days"),
+        "last_session_day",
+    )

@@ -1,6 +1,10 @@
 """Session features: one row per session from the raw attempt log.
 
-The build is two stacked aggregations with no join:
+``session_features`` aggregates the log once per session, and once more per
+(session, exercise) for the wrong repetitions alone, so that the session
+attributes are shuffled only once; the two meet in a join by session.
+
+Stored tables that grow by batches use two stacked aggregations instead:
 
 1. ``exercise_partials`` groups attempts by (session, exercise name). Every
    column it produces is a sum, a count, a max or a min, so partials of
@@ -9,7 +13,7 @@ The build is two stacked aggregations with no join:
    the ratio, the distinct count, the most incorrect exercise and the first
    skipped exercise.
 
-Both stages aggregate partially before their shuffle, so a session that
+All stages aggregate partially before their shuffle, so a session that
 holds a large share of all rows is combined inside each map task and
 never reaches a single task as raw rows.
 """
@@ -47,17 +51,20 @@ def _skip_key(order: Column, name: Column) -> Column:
     return F.struct(order.isNull().alias("order_null"), order.alias("order"), name.isNull().alias("name_null"), name.alias("name"))
 
 
-def exercise_partials(attempts: DataFrame, reasons: Sequence[str] = LEAVE_REASONS) -> DataFrame:
-    """Mergeable aggregates per (session, exercise name); NULLs form groups."""
+def _row_aggregates(reasons: Sequence[str], sums: Sequence[str] = _SUMS) -> list[Column]:
     skipped = F.col("leave_exercise").isNotNull()
-    aggs = (
+    return (
         [F.count(F.lit(1)).alias("_rows")]
         + [F.count_if(F.col("leave_exercise") == F.lit(r)).alias(f"leave_exercise_{r}") for r in reasons]
-        + [F.sum(_summed(name)).alias(name) for name in _SUMS]
+        + [F.sum(_summed(name)).alias(name) for name in sums]
         + [F.max(c).alias(c) for c in SESSION_ATTRIBUTES + QUALITY_REASONS]
         + [F.min(F.when(skipped, _skip_key(F.col(ORDER), F.col(NAME)))).alias("_first_skip")]
     )
-    return attempts.groupBy(KEY, NAME).agg(*aggs)
+
+
+def exercise_partials(attempts: DataFrame, reasons: Sequence[str] = LEAVE_REASONS) -> DataFrame:
+    """Mergeable aggregates per (session, exercise name); NULLs form groups."""
+    return attempts.groupBy(KEY, NAME).agg(*_row_aggregates(reasons))
 
 
 def merge_partials(partials: DataFrame, reasons: Sequence[str] = LEAVE_REASONS) -> DataFrame:
@@ -84,10 +91,8 @@ def tie_break(seed: int | None) -> Column:
     return F.xxhash64(F.lit(seed), F.col(KEY), F.col(NAME))
 
 
-def features_from_partials(
-    partials: DataFrame, reasons: Sequence[str] = LEAVE_REASONS, no_mistakes: str = NO_MISTAKES, tie_seed: int | None = None
-) -> DataFrame:
-    """The 33-column feature row per session from (session, exercise) partials."""
+def _exercise_aggregates(tie_seed: int | None) -> list[Column]:
+    """What a session's exercises say, from one row per exercise with its total ``_wrong``."""
     name = F.col(NAME)
     wrong = F.col("_wrong")
     worst_key = F.struct(
@@ -97,17 +102,31 @@ def features_from_partials(
         name.isNull().alias("name_null"),
         name.alias("name"),
     )
+    return [
+        F.count(name).alias("number_of_distinct_exercises"),
+        F.max(wrong).alias("_max_wrong"),
+        F.min_by(name, worst_key).alias("_worst"),
+    ]
+
+
+def features_from_partials(
+    partials: DataFrame, reasons: Sequence[str] = LEAVE_REASONS, no_mistakes: str = NO_MISTAKES, tie_seed: int | None = None
+) -> DataFrame:
+    """The 33-column feature row per session from (session, exercise) partials."""
     counts = [f"leave_exercise_{r}" for r in reasons] + ["prescribed_repeats", "training_time", "_rows"]
     per_session = partials.groupBy(KEY).agg(
         *[F.max(c).alias(c) for c in SESSION_ATTRIBUTES + QUALITY_REASONS],
         *[F.sum(c).alias(c) for c in counts],
         F.sum("_correct").alias("_correct"),
         F.sum("_answered").alias("_answered"),
-        F.count(name).alias("number_of_distinct_exercises"),
-        F.max(wrong).alias("_max_wrong"),
-        F.min_by(name, worst_key).alias("_worst"),
+        *_exercise_aggregates(tie_seed),
         F.min("_first_skip").alias("_first_skip"),
     )
+    return _finished(per_session, reasons, no_mistakes)
+
+
+def _finished(per_session: DataFrame, reasons: Sequence[str], no_mistakes: str) -> DataFrame:
+    """Feature rows from one row of aggregates per session."""
     keyed = F.col(KEY).isNotNull()
 
     def metric(c: str) -> Column:
@@ -118,7 +137,7 @@ def features_from_partials(
 
     ratio = F.try_divide(F.col("_correct"), F.col("_answered")).cast("double")
     most_incorrect = F.when(F.col("_max_wrong") == 0, F.lit(no_mistakes)).otherwise(F.col("_worst"))
-    out = per_session.select(
+    return per_session.select(
         F.col(KEY),
         *[F.col(c) for c in SESSION_ATTRIBUTES + QUALITY_REASONS],
         *[metric(f"leave_exercise_{r}").alias(f"leave_exercise_{r}") for r in reasons],
@@ -130,7 +149,6 @@ def features_from_partials(
         F.when(keyed, most_incorrect).alias("exercise_with_most_incorrect"),
         F.when(keyed, F.col("_first_skip.name")).alias("first_exercise_skipped"),
     )
-    return out
 
 
 def session_features(attempts: DataFrame, reasons: Sequence[str] = LEAVE_REASONS, tie_seed: int | None = None) -> DataFrame:
@@ -139,7 +157,11 @@ def session_features(attempts: DataFrame, reasons: Sequence[str] = LEAVE_REASONS
     ``tie_seed`` picks among exercises tied for most wrong repetitions by a
     seeded hash instead of by smallest name.
     """
-    out = features_from_partials(exercise_partials(attempts, reasons), reasons, tie_seed=tie_seed)
+    sessions = attempts.groupBy(KEY).agg(*_row_aggregates(reasons, [s for s in _SUMS if s != "_wrong"]))
+    totals = attempts.where(F.col(KEY).isNotNull()).groupBy(KEY, NAME).agg(F.sum("wrong_repeats").alias("_wrong"))
+    exercises = totals.groupBy(KEY).agg(*_exercise_aggregates(tie_seed))
+    # Rows without a session key have no exercise values, so they need no partner.
+    out = _finished(sessions.join(exercises, KEY, "left"), reasons, NO_MISTAKES)
     if list(reasons) == list(LEAVE_REASONS):
         out = out.select(*FEATURE_COLUMNS)
     return out

@@ -16,7 +16,7 @@ from sessionlens.functions import prompts, usage
 from sessionlens.functions.tokens import default_encoding_spec
 from sessionlens.operators import analytics, approx, compare, features, lookup, quality, ranking, replies
 from sessionlens.plans.incremental import build_session_features, read_output
-from sessionlens.session import scratch_path
+from sessionlens.session import ensure_checkpoints, scratch_path
 from sessionlens.sources.ingest import read_raw, type_rows
 from sessionlens.sources.tables import feature_records as records_of
 from sessionlens.plans.feature_job import run_feature_build
@@ -171,7 +171,7 @@ def training_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_attempts(spark: SparkSession, root: str) -> DataFrame:
-    """Attempt rows a one-hour watermark would treat as late, in file arrival order."""
+    """Attempt rows, flagged where they arrive over an hour late, in file arrival order."""
     return late_rows(spark.read.parquet(table_path(root, "exercise_results")))
 
 
@@ -413,6 +413,22 @@ def therapy_skip_rates(spark: SparkSession, root: str) -> DataFrame:
     return analytics.therapy_skip_rates(_attempts(spark, root))
 
 
+def patient_adherence(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient: repetitions done of those prescribed, and days between sessions."""
+    return analytics.patient_adherence(_attempts(spark, root))
+
+
+def reply_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and day: seconds from request to first successful reply."""
+    ensure_checkpoints(spark)
+    return replies.reply_latency(_requests(spark, root), _replies(spark, root))
+
+
+def check_stored_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored replies checked against the message rules, those held back written apart."""
+    return replies.store_checked_messages(_replies(spark, root), scratch_path(spark, "checked-messages"))
+
+
 # --- streams -------------------------------------------------------------------
 
 

@@ -1,22 +1,13 @@
-"""Which attempt rows a watermarked stream would treat as late.
+"""Attempt rows that arrive late: well after rows with later times have arrived.
 
-A stream that reads the attempt log in arrival order, ``rows_per_batch``
-rows per micro-batch, and sets a watermark of ``allowed_lateness`` on
-``recorded_at`` holds, during micro-batch k, the watermark
+A row is late when its ``recorded_at`` lies more than the allowed lateness
+before the latest ``recorded_at`` that arrived earlier; a stream with a
+watermark may drop such rows. Arrival order is the order of the files
+(modification time, then path) and of the rows inside each file.
 
-    max(recorded_at over micro-batches before k) - allowed_lateness
-
-A row whose ``recorded_at`` is older than the watermark of its own
-micro-batch is late: a watermarked aggregation would drop it. Arrival
-order is the order of the files (modification time, then path) and of the
-rows inside each file.
-
-The computation is distributed: micro-batch maxima come from one
-aggregation, and the running maximum is taken in three levels (across
-files over one row per file, inside a file over blocks of micro-batches,
-and inside a block), so no window task sees more than the list of files,
-one file's blocks or one block, even when one file holds most rows. Rows
-are matched to their micro-batch with a join.
+The running maximum is taken in three levels: over files, over blocks of
+rows inside a file, and over the rows of a block. A window so sees one row
+per file, one row per block of a file, or one block.
 """
 
 from __future__ import annotations
@@ -26,8 +17,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.schemas import KEY
 
-# Micro-batches per block of the running maximum inside a file.
-BLOCK = 1024
+BLOCK_ROWS = 100_000  # rows of a file that one window sorts; the result doesn't depend on it
 
 
 def with_arrival(raw: DataFrame) -> DataFrame:
@@ -40,49 +30,30 @@ def with_arrival(raw: DataFrame) -> DataFrame:
     )
 
 
-def late_attempts(raw: DataFrame, allowed_lateness: str = "1 hour", rows_per_batch: int = 1000, block: int = BLOCK) -> DataFrame:
-    """Every attempt row with its micro-batch, that batch's watermark and a late flag.
+def late_attempts(raw: DataFrame, allowed_lateness: str = "1 hour", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Every attempt row with the latest time that arrived before it, a late flag and the seconds beyond the allowance.
 
     ``raw`` must be a Parquet read of the attempt files, so that file
-    metadata gives each row's arrival position.
+    metadata gives each row's arrival position. Rows without a time are
+    never late.
     """
-    rows = with_arrival(raw).withColumn("_chunk", F.floor(F.col("_row") / F.lit(rows_per_batch)).cast("bigint"))
-    file_keys = ["_file_time", "_file"]
-    block_keys = file_keys + ["_block"]
-    chunk_keys = file_keys + ["_chunk"]
-    chunks = rows.groupBy(*chunk_keys).agg(F.max("recorded_at").alias("_max_ts"))
-    chunks = chunks.withColumn("_block", F.floor(F.col("_chunk") / F.lit(block)).cast("bigint"))
-    # Running maximum in three levels, each window over a bounded number of rows.
-    blocks = chunks.groupBy(*block_keys).agg(F.max("_max_ts").alias("_block_max"))
-    files = chunks.groupBy(*file_keys).agg(F.max("_max_ts").alias("_file_max"), F.max("_chunk").alias("_last"))
-    earlier = Window.unboundedPreceding
-    before_file = Window.orderBy(*file_keys).rowsBetween(earlier, -1)
-    files = files.select(
-        *file_keys,
-        F.max("_file_max").over(before_file).alias("_before_file"),
-        # Micro-batches are numbered in arrival order: chunks of earlier files first.
-        F.coalesce(F.sum(F.col("_last") + 1).over(before_file), F.lit(0)).alias("_batches_before"),
-    )
-    blocks = blocks.select(
-        *block_keys,
-        F.max("_block_max").over(Window.partitionBy(*file_keys).orderBy("_block").rowsBetween(earlier, -1)).alias("_before_block"),
-    )
-    in_block = Window.partitionBy(*block_keys).orderBy("_chunk")
-    lateness = F.expr(f"INTERVAL {allowed_lateness}")
-    chunks = chunks.join(blocks, block_keys).join(files, file_keys).select(
-        *chunk_keys,
-        (F.col("_batches_before") + F.col("_chunk") + 1).alias("arrival_batch"),
-        (F.greatest("_before_file", "_before_block", F.max("_max_ts").over(in_block.rowsBetween(earlier, -1))) - lateness).alias("watermark"),
-    )
-    joined = rows.join(chunks, chunk_keys)
-    late = F.coalesce(F.col("recorded_at") < F.col("watermark"), F.lit(False))
-    behind = F.when(late, F.floor((F.unix_micros("watermark") - F.unix_micros("recorded_at")) / F.lit(1_000_000)).cast("bigint"))
-    return joined.select(
-        "session_exercise_result_id",
-        F.col(KEY),
-        "recorded_at",
-        F.col("arrival_batch").cast("bigint").alias("arrival_batch"),
-        "watermark",
-        late.alias("is_late"),
-        behind.alias("seconds_behind_watermark"),
+    rows = with_arrival(raw).select(
+        "session_exercise_result_id", KEY, "recorded_at", "_file_time", "_file", "_row", F.floor(F.col("_row") / F.lit(block_rows)).alias("_block")
     )
+    file_keys = ["_file_time", "_file"]
+    block_keys = [*file_keys, "_block"]
+
+    def earlier(window):
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    blocks = rows.groupBy(*block_keys).agg(F.max("recorded_at").alias("_latest"))
+    files = blocks.groupBy(*file_keys).agg(F.max("_latest").alias("_latest"))
+    files = files.select(*file_keys, F.max("_latest").over(earlier(Window.orderBy(*file_keys))).alias("_before_file"))
+    blocks = blocks.select(*block_keys, F.max("_latest").over(earlier(Window.partitionBy(*file_keys).orderBy("_block"))).alias("_before_block"))
+    placed = rows.join(blocks.join(files, file_keys), block_keys)
+    in_block = F.max("recorded_at").over(earlier(Window.partitionBy(*block_keys).orderBy("_row")))
+    seen = placed.withColumn("latest_before", F.greatest("_before_file", "_before_block", in_block))
+    limit = F.col("latest_before") - F.expr(f"INTERVAL {allowed_lateness}")
+    late = F.coalesce(F.col("recorded_at") < limit, F.lit(False))
+    beyond = F.floor((F.unix_micros(limit) - F.unix_micros("recorded_at")) / F.lit(1_000_000)).cast("bigint")
+    return seen.select("session_exercise_result_id", KEY, "recorded_at", "latest_before", late.alias("is_late"), F.when(late, beyond).alias("seconds_beyond_allowance"))

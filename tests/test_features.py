@@ -98,12 +98,14 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
 
 
-def test_plan_has_one_scan_and_no_join(spark, sf001):
+def test_direct_build_equals_build_from_partials(spark, odd):
     from sessionlens.sources.tables import read_table
 
-    plan = features.session_features(read_table(spark, sf001, "exercise_results"))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan") == 1
-    assert "Join" not in plan
+    att = read_table(spark, odd, "exercise_results")
+    direct = features.session_features(att)
+    stacked = features.features_from_partials(features.exercise_partials(att)).select(*direct.columns)
+    assert direct.where("session_group is null").count() == att.where("session_group is null").limit(1).count()
+    assert direct.exceptAll(stacked).count() == 0 and stacked.exceptAll(direct).count() == 0
 
 
 def test_single_purpose_views_agree_with_full_build(spark, odd):

@@ -1,51 +1,33 @@
 import datetime as dt
+import glob
 import os
 import tempfile
 
-from sessionlens.streaming.late import late_attempts
-
+import pytest
 
-def test_late_flags_match_a_row_by_row_replay(spark):
-    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
-    hours = [0, 1, 2, 5, 1, 6, 3, 7, 2, None, 8, 4]
-    rows = [(f"S{i % 3}", i, None if h is None else base + dt.timedelta(hours=h)) for i, h in enumerate(hours)]
-    folder = tempfile.mkdtemp(prefix="late-")
-    path = os.path.join(folder, "a.parquet")
-    spark.createDataFrame(rows, "session_group string, session_exercise_result_id bigint, recorded_at timestamp").coalesce(1).write.parquet(path)
-    out = {r.session_exercise_result_id: r for r in late_attempts(spark.read.parquet(path), "1 hour", rows_per_batch=3, block=2).collect()}
-    # Replay: micro-batches of three rows; the watermark of a batch is the
-    # largest time of earlier batches minus one hour.
-    seen_max = None
-    for start in range(0, len(rows), 3):
-        wm = None if seen_max is None else seen_max - dt.timedelta(hours=1)
-        for _, i, ts in rows[start:start + 3]:
-            late = ts is not None and wm is not None and ts < wm
-            assert out[i].is_late == late, i
-            assert out[i].arrival_batch == start // 3 + 1
-        times = [ts for _, _, ts in rows[start:start + 3] if ts is not None]
-        if times:
-            seen_max = max([seen_max] + times if seen_max else times)
+from sessionlens.streaming.late import late_attempts
 
+SCHEMA = "session_group string, session_exercise_result_id bigint, recorded_at timestamp"
 
-def test_watermark_carries_across_files(spark):
-    import glob
 
-    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
-    first = [("S", i, base + dt.timedelta(hours=h)) for i, h in enumerate([1, 9, 2, 3])]
-    second = [("S", 10 + i, base + dt.timedelta(hours=h)) for i, h in enumerate([5, 7, 10, 2])]
-    folder = tempfile.mkdtemp(prefix="late2-")
-    scratch = tempfile.mkdtemp(prefix="late2w-")
-    for n, (rows, mtime) in enumerate([(first, 1_000_000), (second, 2_000_000)]):
-        out = os.path.join(scratch, str(n))
-        spark.createDataFrame(rows, "session_group string, session_exercise_result_id bigint, recorded_at timestamp").coalesce(1).write.parquet(out)
-        (written,) = glob.glob(os.path.join(out, "*.parquet"))
-        target = os.path.join(folder, f"f{n}.parquet")
+@pytest.mark.parametrize("block_rows", [1, 2, 5, 1000])
+def test_late_flags_match_a_row_by_row_replay(spark, block_rows):
+    base = dt.datetime(2025, 1, 1)
+    files = [[0, 2, None, 5, 4, 3, 6], [1, 5, 9, None, 8, 7], [9, 8, 10, 2]]
+    folder, scratch = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="late-parts-")
+    expected, latest, number = {}, None, 0
+    for k, hours in enumerate(files):
+        rows = []
+        for h in hours:
+            late = h is not None and latest is not None and h < latest - 1
+            expected[number] = (late, (latest - 1 - h) * 3600 if late else None)
+            latest = h if latest is None else max(latest, h if h is not None else latest)
+            rows.append(("S", number, None if h is None else base + dt.timedelta(hours=h)))
+            number += 1
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/{k}")
+        (written,) = glob.glob(f"{scratch}/{k}/*.parquet")
+        target = os.path.join(folder, f"{9 - k}.parquet")  # names run against the order of arrival
         os.rename(written, target)
-        os.utime(target, (mtime, mtime))
-    out = {r.session_exercise_result_id: r for r in late_attempts(spark.read.parquet(folder), "1 hour", rows_per_batch=2).collect()}
-    blocks_of_one = {r.session_exercise_result_id: r for r in late_attempts(spark.read.parquet(folder), "1 hour", rows_per_batch=2, block=1).collect()}
-    assert {k: (r.is_late, r.arrival_batch) for k, r in out.items()} == {k: (r.is_late, r.arrival_batch) for k, r in blocks_of_one.items()}
-    # Batches in arrival order: [1h, 9h], [2h, 3h], [5h, 7h], [10h, 2h]; watermark after the first batch is 8h.
-    assert [out[i].arrival_batch for i in (0, 2, 10, 12)] == [1, 2, 3, 4]
-    assert {i for i, r in out.items() if r.is_late} == {2, 3, 10, 11, 13}
-    assert out[13].seconds_behind_watermark == 6 * 3600
+        os.utime(target, (1_000_000 * (k + 1),) * 2)
+    found = late_attempts(spark.read.parquet(folder), "1 hour", block_rows).collect()
+    assert {r.session_exercise_result_id: (r.is_late, r.seconds_beyond_allowance) for r in found} == expected
