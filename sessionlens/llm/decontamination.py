@@ -2,9 +2,11 @@
 
 Documents and benchmark items become templates: numbers, names and units
 are replaced by a placeholder of their kind. Windows of five template words
-are joined by their hash. An item counts as contained when the document
-has most of its windows and every value of the item was replaced in one
-way only, as a question asked anew with other values would have it.
+are joined by their hash. An item counts as contained when a passage of
+about its length has most of its windows; each passage is judged by itself,
+so a document may ask one question several times with different values. An
+item that is scattered over a document counts when every value of it was
+replaced in one way only.
 """
 
 from __future__ import annotations
@@ -69,13 +71,13 @@ def templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def windows(texts: DataFrame, id_col: str, text_col: str, screen: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``window`` (hash of the template) and ``slots`` (hashes of the replaced words) of all windows.
+    """``id``, ``window`` (hash of the template), ``at`` (its first word's place) and ``slots`` (hashes of the replaced words) of all windows.
 
     With ``screen``, a bit for each slot, only windows whose slot is marked.
     """
     narrow = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sent = None if screen is None else texts.sparkSession.sparkContext.broadcast(np.packbits(screen))
-    schema = T.StructType([narrow.schema[0], T.StructField("window", T.LongType()), T.StructField("slots", T.ArrayType(T.LongType()))])
+    schema = T.StructType([narrow.schema[0], T.StructField("window", T.LongType()), T.StructField("at", T.LongType()), T.StructField("slots", T.ArrayType(T.LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = None if sent is None else np.unpackbits(sent.value).view(bool)
@@ -97,9 +99,10 @@ def windows(texts: DataFrame, id_col: str, text_col: str, screen: np.ndarray | N
                     [
                         batch.column(0).take(pa.array(block.first + docs[at])),
                         pa.array(window[at].view(np.int64)),
+                        pa.array(at - np.searchsorted(docs, docs[at])),
                         pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(slots.sum(axis=1))).astype(np.int32)), pa.array(own[inside][slots].view(np.int64))),
                     ],
-                    names=["id", "window", "slots"],
+                    names=["id", "window", "at", "slots"],
                 )
 
     return narrow.mapInArrow(run, schema)
@@ -126,11 +129,33 @@ def contained_items(
     screen = np.zeros(1 << SLOT_BITS, bool)
     screen[asked.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True  # 2**23 slots at most
     found = windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, screen).distinct()
-    sizes = asked.groupBy("id").agg(F.count_distinct("window").alias("windows")).withColumnRenamed("id", "item")
-    met = found.join(asked.select(F.col("id").alias("item"), "window", F.col("slots").alias("asked")), "window").checkpoint()
-    shares = met.groupBy("id", "item").agg(F.count_distinct("window").alias("n")).join(sizes, "item")
-    shares = shares.withColumn("coverage", F.col("n") / F.col("windows")).where(F.col("coverage") >= coverage)
-    # Each value of the item must have one counterpart in the document.
+    sizes = asked.groupBy("id").agg(F.count_distinct("window").alias("windows"), (F.max("at") + WINDOW).alias("words"))
+    items = asked.join(sizes, "id").select(F.col("id").alias("item"), "windows", "words", "window", F.col("at").alias("place"), F.col("slots").alias("asked"))
+    met = found.join(items, "window").checkpoint()
+    both = _passages(met, coverage).unionByName(_scattered(met, coverage)).groupBy("id", "item").agg(F.max("coverage").alias("coverage"), F.min("changed").alias("changed"))
+    return both.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage", "changed")
+
+
+def _passages(met: DataFrame, coverage: float) -> DataFrame:
+    """Items that one passage of a document has, by where the item would begin there.
+
+    Beginnings are dealt to overlapping ranges as wide as the item, so words
+    may be added or left out on the way, but two copies never share a range.
+    Within a passage a value is known by its place in the item: equal values
+    may get different counterparts.
+    """
+    half = F.greatest(F.lit(1), F.floor(F.col("words") / 2))
+    part = F.floor((F.col("at") - F.col("place")) / half)
+    near = met.select("id", "item", "windows", "window", "place", (F.col("asked") == F.col("slots")).alias("same"), F.explode(F.array(part, part - 1)).alias("part"))
+    near = near.groupBy("id", "item", "windows", "part", "window", "place").agg(F.max("same").alias("same"))
+    near = near.groupBy("id", "item", "windows", "part").agg(F.count_distinct("window").alias("n"), F.min("same").alias("same"))
+    return near.select("id", "item", (F.col("n") / F.col("windows")).alias("coverage"), (~F.col("same")).alias("changed")).where(F.col("coverage") >= coverage)
+
+
+def _scattered(met: DataFrame, coverage: float) -> DataFrame:
+    """Items whose windows stand anywhere in a document, each value with one counterpart."""
+    shares = met.groupBy("id", "item", "windows").agg(F.count_distinct("window").alias("n"))
+    shares = shares.select("id", "item", (F.col("n") / F.col("windows")).alias("coverage")).where(F.col("coverage") >= coverage)
     values = met.where(F.size("slots") > 0).select("id", "item", F.explode(F.arrays_zip("asked", "slots")).alias("v"))
     values = values.groupBy("id", "item", "v.asked").agg(F.min("v.slots").alias("least"), F.max("v.slots").alias("most"), F.max((F.col("v.asked") == F.col("v.slots")).cast("int")).alias("same"))
     # A value that also stands unchanged is a coincidence of windows, not a second replacement.
@@ -138,4 +163,4 @@ def contained_items(
         F.max(((F.col("least") != F.col("most")) & (F.col("same") == 0)).cast("int")).alias("mixed"), F.min("same").alias("same")
     )
     judged = shares.join(slots, ["id", "item"], "left").where("coalesce(mixed, 0) = 0")
-    return judged.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage", (F.coalesce("same", F.lit(1)) == 0).alias("changed"))
+    return judged.select("id", "item", "coverage", (F.coalesce("same", F.lit(1)) == 0).alias("changed"))
