@@ -7,6 +7,11 @@ about its length has most of its windows; each passage is judged by itself,
 so a document may ask one question several times with different values. An
 item that is scattered over a document counts when every value of it was
 replaced in one way only.
+
+Capitals don't tell whether the first word of a sentence is a name. All texts
+are therefore read twice, with these words as they stand and as names. In the
+second reading a word may only stand for another if the corpus hardly ever
+has either in lower case.
 """
 
 from __future__ import annotations
@@ -19,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sessionlens.llm import screen as screens
 from sessionlens.llm.bytewords import FOLDED, Block, mix, plain_words, span_hashes, text_blocks
 
 WINDOW = 5
 LEAST_WORDS = 3  # words in a window that are no placeholders
 COVERAGE = 0.8
+ORDINARY = 0.1  # share of lower-case uses from which a word is no name
 SLOT_BITS = 23  # of the map of benchmark windows that documents are screened with; only the speed depends on it
 
 UNITS = (
@@ -49,65 +56,108 @@ def _unit_hashes() -> np.ndarray:
 UNIT_HASHES = _unit_hashes()
 
 
-def templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words (a hash, or the number of a placeholder), the words' own hashes, and their documents.
+def _capitals(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """True for words that begin with A-Z, or À-Þ in UTF-8."""
+    first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
+    return ((first >= ord("A")) & (first <= ord("Z"))) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
+
+
+def templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template words (a hash, or the number of a placeholder), the words' own hashes, their documents, and which may be names.
 
-    A name is a capitalised word that doesn't begin a sentence.
+    A name is a capitalised word that doesn't begin a sentence; one that
+    does may be a name.
     """
     found = plain_words(block)
     data, starts = block.data, found.starts
     if not len(starts):
-        return found.hashes, found.hashes, found.docs
+        return found.hashes, found.hashes, found.docs, np.zeros(0, bool)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
     number = digits[found.ends] - digits[starts] == found.ends - starts
     after_number = np.concatenate([[False], number[:-1] & (found.docs[1:] == found.docs[:-1])])
     unit = after_number & (UNIT_HASHES[np.minimum(np.searchsorted(UNIT_HASHES, found.hashes), len(UNIT_HASHES) - 1)] == found.hashes)
-    first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
-    capital = ((first >= ord("A")) & (first <= ord("Z"))) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))  # A-Z, and À-Þ in UTF-8
+    capital = _capitals(data, starts)
     stops = np.concatenate([[0], np.cumsum(_SENTENCE_END[data])])
     opens = np.concatenate([[True], (stops[starts[1:]] > stops[found.ends[:-1]]) | (found.docs[1:] != found.docs[:-1])])
     out = np.where(capital & ~opens, NAME, found.hashes | np.uint64(4))
-    return np.where(number, NUMBER, np.where(unit, UNIT, out)), found.hashes, found.docs
+    return np.where(number, NUMBER, np.where(unit, UNIT, out)), found.hashes, found.docs, capital & opens & ~unit
 
 
 def windows(texts: DataFrame, id_col: str, text_col: str, screen: np.ndarray | None = None) -> DataFrame:
     """``id``, ``window`` (hash of the template), ``at`` (its first word's place) and ``slots`` (hashes of the replaced words) of all windows.
 
+    Each text has two sets of windows. In those that are ``named``, the first
+    words of sentences are names if capitalised; ``openers`` has their hashes
+    in the order of ``slots``, and 0 for the other replaced words.
+
     With ``screen``, a bit for each slot, only windows whose slot is marked.
     """
     narrow = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sent = None if screen is None else texts.sparkSession.sparkContext.broadcast(np.packbits(screen))
-    schema = T.StructType([narrow.schema[0], T.StructField("window", T.LongType()), T.StructField("at", T.LongType()), T.StructField("slots", T.ArrayType(T.LongType()))])
+    schema = T.StructType([narrow.schema[0], T.StructField("window", T.LongType()), T.StructField("at", T.LongType()), T.StructField("slots", T.ArrayType(T.LongType())), T.StructField("openers", T.ArrayType(T.LongType())), T.StructField("named", T.BooleanType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = None if sent is None else np.unpackbits(sent.value).view(bool)
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                template, own, docs = templates(block)
-                n = len(template) - WINDOW + 1
+                plain, own, docs, opener = templates(block)
+                n = len(plain) - WINDOW + 1
                 if n <= 0:
                     continue
-                replaced = np.concatenate([[0], np.cumsum(template < 4)])
-                good = (docs[:n] == docs[WINDOW - 1 :]) & (replaced[WINDOW:] - replaced[:n] <= WINDOW - LEAST_WORDS)
-                window = mix(sum(template[k : k + n] * _STEPS[k] for k in range(WINDOW)))
-                if marked is not None:
-                    good &= marked[(window >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
-                at = np.flatnonzero(good)
-                inside = at[:, None] + np.arange(WINDOW)
-                slots = template[inside] < 4
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(block.first + docs[at])),
-                        pa.array(window[at].view(np.int64)),
-                        pa.array(at - np.searchsorted(docs, docs[at])),
-                        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(slots.sum(axis=1))).astype(np.int32)), pa.array(own[inside][slots].view(np.int64))),
-                    ],
-                    names=["id", "window", "at", "slots"],
-                )
+                for named in (False, True):
+                    template = np.where(opener, NAME, plain) if named else plain
+                    replaced = np.concatenate([[0], np.cumsum(template < 4)])
+                    good = (docs[:n] == docs[WINDOW - 1 :]) & (replaced[WINDOW:] - replaced[:n] <= WINDOW - LEAST_WORDS)
+                    window = mix(sum(template[k : k + n] * _STEPS[k] for k in range(WINDOW)) + np.uint64(named))
+                    if marked is not None:
+                        good &= marked[(window >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+                    at = np.flatnonzero(good)
+                    inside = at[:, None] + np.arange(WINDOW)
+                    slots = template[inside] < 4
+                    borders = pa.array(np.append(0, np.cumsum(slots.sum(axis=1))).astype(np.int32))
+                    openers = np.where(opener & named, own, np.uint64(0))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(0).take(pa.array(block.first + docs[at])),
+                            pa.array(window[at].view(np.int64)),
+                            pa.array(at - np.searchsorted(docs, docs[at])),
+                            pa.ListArray.from_arrays(borders, pa.array(own[inside][slots].view(np.int64))),
+                            pa.ListArray.from_arrays(borders, pa.array(openers[inside][slots].view(np.int64))),
+                            pa.array(np.full(len(at), named)),
+                        ],
+                        names=["id", "window", "at", "slots", "openers", "named"],
+                    )
 
     return narrow.mapInArrow(run, schema)
 
 
+def _ordinary(texts: DataFrame, words: DataFrame, text_col: str) -> DataFrame:
+    """Those of ``words`` (one column of hashes) that ``texts`` have in lower case more than now and then."""
+    asked = screens.build(words, F.col("word"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                found = plain_words(block)
+                kept = screens.marked(asked.value, found.hashes)
+                word, at = np.unique(found.hashes[kept], return_inverse=True)
+                lower = np.bincount(at, ~_capitals(block.data, found.starts[kept]), len(word)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(lower), pa.array(np.bincount(at, minlength=len(word)))], names=["word", "lower", "n"])
+
+    uses = texts.select(text_col).mapInArrow(run, "word long, lower long, n long").groupBy("word").agg(F.sum("lower").alias("lower"), F.sum("n").alias("n"))
+    return uses.where(F.col("lower") >= ORDINARY * F.col("n")).select("word").join(words, "word")
+
+
+def _without_ordinary(met: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+    """``met`` without windows in which an ordinary word at the start of a sentence stands for another."""
+    met = met.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    pairs = F.filter(F.arrays_zip("asked", "slots", "openers", "asked_openers"), lambda p: p["asked"] != p["slots"])
+    words = F.flatten(F.transform(pairs, lambda p: F.array(p["openers"], p["asked_openers"])))
+    doubts = met.where("named").select("row", F.explode(words).alias("word")).where("word <> 0").checkpoint()
+    gone = doubts.join(_ordinary(docs, doubts.select("word").distinct(), text_col), "word").select("row").distinct()
+    return met.join(gone, "row", "left_anti").checkpoint()
+
+
 def contained_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -124,16 +174,17 @@ def contained_items(
     window of five words, three of them no placeholders, are never found;
     NULL texts and ids have no pairs.
     """
-    asked = windows(benchmark.where(F.col(item_col).isNotNull()), item_col, text_col).distinct().checkpoint()
+    asked = windows(benchmark.where(F.col(item_col).isNotNull()), item_col, text_col).distinct().withColumn("id", F.struct("id", "named")).checkpoint()
     slot = F.shiftrightunsigned("window", 64 - SLOT_BITS)
     screen = np.zeros(1 << SLOT_BITS, bool)
     screen[asked.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True  # 2**23 slots at most
     found = windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, screen).distinct()
     sizes = asked.groupBy("id").agg(F.count_distinct("window").alias("windows"), (F.max("at") + WINDOW).alias("words"))
-    items = asked.join(sizes, "id").select(F.col("id").alias("item"), "windows", "words", "window", F.col("at").alias("place"), F.col("slots").alias("asked"))
-    met = found.join(items, "window").checkpoint()
-    both = _passages(met, coverage).unionByName(_scattered(met, coverage)).groupBy("id", "item").agg(F.max("coverage").alias("coverage"), F.min("changed").alias("changed"))
-    return both.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage", "changed")
+    items = asked.join(sizes, "id").select(F.col("id").alias("item"), "windows", "words", "window", F.col("at").alias("place"), F.col("slots").alias("asked"), F.col("openers").alias("asked_openers"))
+    met = _without_ordinary(found.join(items, "window"), docs, text_col)
+    both = _passages(met, coverage).unionByName(_scattered(met, coverage))
+    best = both.groupBy("id", F.col("item.id").alias("item")).agg(F.max(F.struct("coverage", (~F.col("changed")).alias("same"))).alias("best"))
+    return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.coverage", (~F.col("best.same")).alias("changed"))
 
 
 def _passages(met: DataFrame, coverage: float) -> DataFrame:
