@@ -12,6 +12,9 @@ Capitals don't tell whether the first word of a sentence is a name. All texts
 are therefore read twice, with these words as they stand and as names. In the
 second reading a word may only stand for another if the corpus hardly ever
 has either in lower case.
+
+Items too short or too full of numbers for a window are looked up word for
+word, with their values and the symbols between the words.
 """
 
 from __future__ import annotations
@@ -20,12 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionlens.llm import screen as screens
-from sessionlens.llm.bytewords import FOLDED, Block, mix, plain_words, span_hashes, text_blocks
+from sessionlens.llm.bytewords import ASCII_SPACE, FOLDED, Block, mix, plain_words, span_hashes, text_blocks
 
 WINDOW = 5
 LEAST_WORDS = 3  # words in a window that are no placeholders
@@ -43,6 +47,8 @@ NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 _DIGIT = np.zeros(256, bool)
 _DIGIT[ord("0") : ord("9") + 1] = True
+_NOT_SPACE = np.ones(256, bool)
+_NOT_SPACE[list(ASCII_SPACE)] = False
 _SENTENCE_END = np.zeros(256, bool)
 _SENTENCE_END[list(b".!?:;\n\"")] = True
 
@@ -131,6 +137,45 @@ def windows(texts: DataFrame, id_col: str, text_col: str, screen: np.ndarray | N
     return narrow.mapInArrow(run, schema)
 
 
+def _sequences(texts: DataFrame, id_col: str, text_col: str, lengths: list[int] | None = None, wanted: Broadcast | None = None) -> DataFrame:
+    """``id``, ``words`` (their number) and ``sequence`` (a hash) of whole texts, or of all runs of ``lengths`` words that ``wanted`` marks."""
+    narrow = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = T.StructType([narrow.schema[0], T.StructField("words", T.LongType()), T.StructField("sequence", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(1)):
+                found = plain_words(block)
+                if lengths is None:
+                    first = np.flatnonzero(np.diff(found.docs, prepend=-1))
+                    last = np.append(first[1:], len(found.docs))[: len(first)] - 1
+                else:
+                    first = np.concatenate([np.arange(max(len(found.docs) - n + 1, 0)) for n in lengths])
+                    last = first + np.repeat(lengths, [max(len(found.docs) - n + 1, 0) for n in lengths]) - 1
+                    inside = found.docs[first] == found.docs[last]
+                    first, last = first[inside], last[inside]
+                # Symbols count, spaces only as borders of words.
+                solid = _NOT_SPACE[block.data]
+                place = np.concatenate([[0], np.cumsum(solid)])
+                written = span_hashes(block.data[solid], place[found.starts[first]], place[found.ends[last]], FOLDED)
+                sequence = mix(written + mix(span_hashes(np.arange(len(found.docs)), first, last + 1, found.hashes)))
+                kept = np.ones(len(first), bool) if wanted is None else screens.marked(wanted.value, sequence)
+                ids = batch.column(0).take(pa.array(block.first + found.docs[first[kept]]))
+                yield pa.RecordBatch.from_arrays([ids, pa.array((last - first + 1)[kept]), pa.array(sequence[kept].view(np.int64))], names=["id", "words", "sequence"])
+
+    return narrow.mapInArrow(run, schema)
+
+
+def _word_for_word(docs: DataFrame, items: DataFrame, id_col: str, item_col: str, text_col: str) -> DataFrame | None:
+    """Pairs of a document and one of ``items`` that it has unchanged; None if no item has a word."""
+    asked = _sequences(items, item_col, text_col).withColumnRenamed("id", "item").distinct().checkpoint()
+    lengths = [r["words"] for r in asked.select("words").distinct().collect()]
+    if not lengths:
+        return None
+    found = _sequences(docs, id_col, text_col, lengths, screens.build(asked, F.col("sequence"))).distinct()
+    return found.join(asked, ["words", "sequence"]).select("id", "item", F.lit(1.0).alias("coverage"), F.lit(False).alias("changed")).distinct()
+
+
 def _ordinary(texts: DataFrame, words: DataFrame, text_col: str) -> DataFrame:
     """Those of ``words`` (one column of hashes) that ``texts`` have in lower case more than now and then."""
     asked = screens.build(words, F.col("word"))
@@ -171,8 +216,8 @@ def contained_items(
     Returns the two id columns, ``coverage`` (share of the item's different
     windows found in the document) and ``changed`` (true when the document
     has other numbers, names or units than the item). Items without a
-    window of five words, three of them no placeholders, are never found;
-    NULL texts and ids have no pairs.
+    window of five words, three of them no placeholders, are found only
+    unchanged; NULL texts and ids have no pairs.
     """
     asked = windows(benchmark.where(F.col(item_col).isNotNull()), item_col, text_col).distinct().withColumn("id", F.struct("id", "named")).checkpoint()
     slot = F.shiftrightunsigned("window", 64 - SLOT_BITS)
@@ -184,7 +229,11 @@ def contained_items(
     met = _without_ordinary(found.join(items, "window"), docs, text_col)
     both = _passages(met, coverage).unionByName(_scattered(met, coverage))
     best = both.groupBy("id", F.col("item.id").alias("item")).agg(F.max(F.struct("coverage", (~F.col("changed")).alias("same"))).alias("best"))
-    return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.coverage", (~F.col("best.same")).alias("changed"))
+    pairs = best.select("id", "item", "best.coverage", (~F.col("best.same")).alias("changed"))
+    short = benchmark.where(F.col(item_col).isNotNull()).join(asked.select(F.col("id.id").alias("__item")).distinct(), F.col(item_col) == F.col("__item"), "left_anti")
+    exact = _word_for_word(docs.where(F.col(id_col).isNotNull()), short, id_col, item_col, text_col)
+    pairs = pairs if exact is None else pairs.unionByName(exact)
+    return pairs.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage", "changed")
 
 
 def _passages(met: DataFrame, coverage: float) -> DataFrame:
