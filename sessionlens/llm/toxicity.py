@@ -9,9 +9,10 @@ nothing about the class. A text is scored by the difference of its two
 log-likelihoods for each word. Counts are of documents, so a text that
 repeats itself has no more say than another.
 
-Tasks send word and pair counts of all texts through a shuffle. What is
-kept for scoring has a bound by construction: a word or pair stays only if
-it makes up a fixed share of all of them.
+Tasks send word and pair counts of all texts through a shuffle. A word is
+kept for scoring if the labelled texts have it a few times, however rare it
+is in the corpus, and a pair if its counts differ beyond chance. The number
+of labelled texts thus bounds what is kept.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from pyspark.sql import types as T
 
 from sessionlens.llm.bytewords import Block, distinct, plain_words, text_blocks
 
-WORD_SHARE = 1e-5  # so at most 100,000 words have an entry; the others count as one rare word
-PAIR_SHARE = 2e-6  # so at most 500,000 pairs of words have one
+LEAST_USES = 3  # of a word in labelled texts; the others count as one rare word
+LEAST_PAIRS = 4  # labelled texts with a pair of words
 DISCOUNT = 0.75
 CHANCE = 20.0  # least log-likelihood ratio (G) of counts that differ between the classes
 LABELLED = 50_000  # labelled texts that the class counts are taken from, at most
@@ -109,7 +110,9 @@ def fit(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> WordPai
     counts = "label int, key long, n long"
     words = docs.select(text_col).mapInArrow(_count_words, counts).groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     total = words.agg(F.sum("n")).first()[0] or 1
-    common = words.where(F.col("n") >= WORD_SHARE * total).toPandas()
+    rows = labelled.where("label in (0, 1)").select(F.col("label").cast("int"), F.col(text_col).alias("text"))
+    seen = rows.select("text").mapInArrow(_count_words, counts).groupBy("key").agg(F.sum("n").alias("uses")).where(F.col("uses") >= LEAST_USES)
+    common = words.join(seen.select("key"), "key").toArrow().to_pandas()
     hashes, n = common["key"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.float64)
     order = np.argsort(hashes)
     known, n = (hashes[order], n[order]) if len(order) else (np.zeros(1, np.uint64), np.zeros(1))
@@ -129,7 +132,6 @@ def fit(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> WordPai
         for label in (0, 1):
             yield from counters[label].batches(label)
 
-    rows = labelled.where("label in (0, 1)").select(F.col("label").cast("int"), F.col(text_col).alias("text"))
     pairs = rows.mapInArrow(count_pairs, counts).groupBy("label", "key").agg(F.sum("n").alias("n")).checkpoint()
     first, second = F.floor(F.col("key") / size).alias("word"), (F.col("key") % size).alias("word")
     after = _by_class(pairs.groupBy("label", first).agg(F.sum("n").alias("n")), size)
@@ -139,11 +141,11 @@ def fit(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> WordPai
     if not uses.all():  # a class without any text: nothing tells the two apart
         return WordPairs(known, np.zeros(0, np.int64), np.zeros(0), np.zeros(size))
     either = pairs.groupBy("key").agg(*[F.sum(F.when(F.col("label") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)])
-    kept = either.where(F.col("n0") + F.col("n1") >= max(4, PAIR_SHARE * uses.sum())).toPandas().sort_values("key")
-    share = uses[1] / uses.sum()
-    counts = kept[["n0", "n1"]].to_numpy(np.float64).T
-    telling = _beyond_chance(*counts, share)
-    keys, counts = kept["key"].to_numpy(np.int64)[telling], counts[:, telling]
+    share = float(uses[1] / uses.sum())
+    n = F.col("n0") + F.col("n1")
+    g = sum(F.when(F.col(k) > 0, F.col(k) * F.log(F.col(k) / (n * part))).otherwise(0.0) for k, part in (("n0", 1 - share), ("n1", share)))
+    kept = either.where((n >= LEAST_PAIRS) & (2 * g > CHANCE)).toArrow().to_pandas().sort_values("key")
+    keys, counts = kept["key"].to_numpy(np.int64), kept[["n0", "n1"]].to_numpy(np.float64).T
     prior, word = keys // size, keys % size
 
     single, pair = [], []
@@ -161,7 +163,7 @@ def fit(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> WordPai
 
 def _by_class(counted: DataFrame, size: int) -> np.ndarray:
     """Counts by class and word number; the table has a row for each of both at most."""
-    rows, out = counted.toPandas(), np.zeros((2, size))
+    rows, out = counted.toArrow().to_pandas(), np.zeros((2, size))
     out[rows["label"].to_numpy(np.int64), rows["word"].to_numpy(np.int64)] = rows["n"]
     return out
 
