@@ -37,11 +37,13 @@ def number_within_groups(
     order_by: Sequence[Column],
     out_col: str = "row_num",
     num_partitions: int | None = None,
+    out_type: str = "int",
 ) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... inside each group in ``order_by`` order.
 
     NULL group values form their own group. Rows that tie on every
-    ordering column take their numbers in an unspecified order.
+    ordering column take their numbers in an unspecified order. Groups of
+    more than two billion rows need ``out_type`` "long".
     """
     groups = [F.col(c) for c in group_cols]
     ordering = [g.asc_nulls_first() for g in groups] + list(order_by)
@@ -60,7 +62,7 @@ def number_within_groups(
     before = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     joined = placed.withColumn("_g", gkey).join(runs.select("_g", "_part", "_first", "_offset"), ["_g", "_part"])
-    number = (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).cast("int")
+    number = (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).cast(out_type)
     return joined.withColumn(out_col, number).drop("_g", "_part", "_pos", "_first", "_offset")
 
 
