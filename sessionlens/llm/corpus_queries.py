@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import decontamination, language, linededup, piece_codec, quality, secrets, sharding, simhash, topk, toxicity
+from sessionlens.llm import alignment, decontamination, html_text, language, linededup, merkle, piece_codec, quality, secrets, sharding, simhash, topk, toxicity
 from sessionlens.session import ensure_checkpoints
 
 
@@ -108,3 +108,30 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that contain a benchmark item, word for word or with other values."""
     return decontamination.contained_items(_read(spark, tables, "documents"), _read(spark, tables, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """A Merkle proof for each document, checked against a copy in which half of the documents have lost their line breaks."""
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    copy = F.when(altered, merkle.digest([*values[:-1], F.replace("text", F.lit("\n"), F.lit(""))]))
+    found = merkle.manifest(
+        _read(spark, tables, "documents"), merkle.digest(values), F.col("source"), F.col("doc_id"), {"doc_id": F.col("doc_id"), "copy": copy}
+    )
+    proof = F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), "")
+    checked = found.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), merkle.fold(F.coalesce("copy", "leaf"), F.col("path")).alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary correspond in each document."""
+    models = alignment.default_models()
+    aligned = alignment.align_documents(_read(spark, tables, "documents"), *models)
+    scored = alignment.score_links(aligned, alignment.piece_count(models[1]))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of each web page."""
+    found = html_text.extract_text(_read(spark, tables, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
