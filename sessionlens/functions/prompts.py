@@ -6,14 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sessionlens.functions.printing import prompt_text
 from sessionlens.functions.templates import load_current_templates, render
 from sessionlens.schemas import KEY
 
 # Prompt fields and the value each takes when its column is absent from the
-# feature table (a NULL value is printed, not replaced). session_number
-# has no default value and prints as None.
+# feature table. A NULL or NaN value is printed as such, or replaced by the
+# same text with ``fill_nulls``. session_number has no default value and prints as None.
 PROMPT_FIELD_DEFAULTS = {
     "patient_name": "Unknown",
     "therapy_name": "Unknown Therapy",
@@ -41,18 +42,30 @@ SYSTEM = "system"
 TEMPLATE_NAMES = [SYSTEM, USER, SCENARIO_OK, SCENARIO_NOK]
 
 
-def is_nok(features: DataFrame) -> Column:
-    """True exactly when ``session_is_nok`` equals 1 (1, 1.0 or true)."""
+def is_nok(features: DataFrame, fill_nulls: bool = False) -> Column:
+    """True exactly when ``session_is_nok`` equals 1 (1, 1.0 or true); with ``fill_nulls`` also when it is missing."""
     if "session_is_nok" not in features.columns:
         return F.lit(IS_NOK_DEFAULT)
-    return F.col("session_is_nok").cast("double").eqNullSafe(F.lit(1.0))
+    flag = F.col("session_is_nok").cast("double")
+    found = flag.eqNullSafe(F.lit(1.0))
+    return F.when(flag.isNull() | F.isnan(flag), F.lit(IS_NOK_DEFAULT)).otherwise(found) if fill_nulls else found
 
 
-def printed_fields(features: DataFrame, defaults: Mapping[str, str] = PROMPT_FIELD_DEFAULTS) -> dict[str, Column]:
-    """Every feature column as prompt text, plus defaults for absent prompt fields."""
+def printed_fields(features: DataFrame, defaults: Mapping[str, str] = PROMPT_FIELD_DEFAULTS, fill_nulls: bool = False) -> dict[str, Column]:
+    """Every feature column as prompt text, plus defaults for absent prompt fields.
+
+    With ``fill_nulls`` a prompt field that is NULL or NaN takes its default
+    too; empty text and the text ``None`` are values.
+    """
     fields = {f.name: prompt_text(F.col(f.name), f.dataType) for f in features.schema.fields}
     for name, value in defaults.items():
-        fields.setdefault(name, F.lit(value))
+        if name not in fields:
+            fields[name] = F.lit(value)
+        elif fill_nulls:
+            missing = F.col(name).isNull()
+            if isinstance(features.schema[name].dataType, (T.DoubleType, T.FloatType)):
+                missing |= F.isnan(name)
+            fields[name] = F.when(missing, F.lit(value)).otherwise(fields[name])
     return fields
 
 
@@ -90,18 +103,18 @@ def format_values(features: DataFrame, key: str = KEY) -> DataFrame:
     return texts.unpivot([key], list(fields), "column_name", "value_text")
 
 
-def scenario_column(features: DataFrame, bodies: Mapping[str, str]) -> Column:
+def scenario_column(features: DataFrame, bodies: Mapping[str, str], fill_nulls: bool = False) -> Column:
     """The rendered OK or not-OK scenario text of each row."""
-    fields = printed_fields(features)
+    fields = printed_fields(features, fill_nulls=fill_nulls)
     ok = render(bodies[SCENARIO_OK], fields, SCENARIO_OK)
     nok = render(bodies[SCENARIO_NOK], fields, SCENARIO_NOK)
-    return F.when(is_nok(features), nok).otherwise(ok)
+    return F.when(is_nok(features, fill_nulls), nok).otherwise(ok)
 
 
-def user_prompt_column(features: DataFrame, bodies: Mapping[str, str]) -> Column:
+def user_prompt_column(features: DataFrame, bodies: Mapping[str, str], fill_nulls: bool = False) -> Column:
     """The rendered user prompt of each row, its scenario included."""
-    fields = printed_fields(features)
-    fields["scenario_description"] = scenario_column(features, bodies)
+    fields = printed_fields(features, fill_nulls=fill_nulls)
+    fields["scenario_description"] = scenario_column(features, bodies, fill_nulls)
     return render(bodies[USER], fields, USER)
 
 
@@ -133,38 +146,44 @@ def resolved_model(model: Column, default_model: str = DEFAULT_MODEL) -> Column:
     return F.coalesce(model, F.lit(default_model))
 
 
-def session_prompts(features: DataFrame, bodies: Mapping[str, str]) -> DataFrame:
+def session_prompts(features: DataFrame, bodies: Mapping[str, str], fill_nulls: bool = False) -> DataFrame:
     """One user prompt per session key: for a repeated key, the prompt that sorts first."""
-    prompts = features.where(F.col(KEY).isNotNull()).select(F.col(KEY), user_prompt_column(features, bodies).alias("user_prompt"))
+    prompts = features.where(F.col(KEY).isNotNull()).select(F.col(KEY), user_prompt_column(features, bodies, fill_nulls).alias("user_prompt"))
     return prompts.groupBy(KEY).agg(F.min("user_prompt").alias("user_prompt"))
 
 
+def chat_messages(system: str, user_prompt: Column) -> Column:
+    """The system and the user message of a chat request."""
+    return F.array(
+        F.struct(F.lit("system").alias("role"), F.lit(system).alias("content")),
+        F.struct(F.lit("user").alias("role"), user_prompt.alias("content")),
+    )
+
+
 def chat_requests(
     requests: DataFrame,
     features: DataFrame,
     templates: DataFrame,
     default_model: str = DEFAULT_MODEL,
     default_temperature: float = DEFAULT_TEMPERATURE,
+    fill_nulls: bool = False,
 ) -> DataFrame:
     """The chat request of every request whose session key is in the feature table.
 
-    Keys match exactly; unfound requests give no row.
+    Keys match exactly; unfound requests give no row. With ``fill_nulls``
+    missing feature values print as the defaults of their prompt fields.
     """
     bodies = load_current_templates(templates, TEMPLATE_NAMES)
     # Only sessions that were requested are rendered.
     requested = features.join(requests.select(KEY).where(F.col(KEY).isNotNull()).distinct(), KEY, "left_semi")
-    prompts = session_prompts(requested, bodies)
+    prompts = session_prompts(requested, bodies, fill_nulls)
     joined = requests.join(prompts, KEY, "inner")
-    messages = F.array(
-        F.struct(F.lit("system").alias("role"), F.lit(bodies[SYSTEM]).alias("content")),
-        F.struct(F.lit("user").alias("role"), F.col("user_prompt").alias("content")),
-    )
     return joined.select(
         "request_id",
         F.col(KEY),
         resolved_model(F.col("model"), default_model).alias("model"),
         F.coalesce(F.col("temperature"), F.lit(default_temperature)).cast("double").alias("temperature"),
-        messages.alias("messages"),
+        chat_messages(bodies[SYSTEM], F.col("user_prompt")).alias("messages"),
     )
 
 

@@ -12,9 +12,9 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.functions import prompts, usage
+from sessionlens.functions import batches, billing, history, prompts, usage
 from sessionlens.functions.tokens import default_encoding_spec
-from sessionlens.operators import analytics, approx, compare, features, lookup, quality, ranking, replies
+from sessionlens.operators import analytics, approx, compare, features, lookup, quality, ranking, replies, risk
 from sessionlens.plans.incremental import build_session_features, read_output
 from sessionlens.session import ensure_checkpoints, scratch_path
 from sessionlens.sources.ingest import read_raw, type_rows
@@ -429,6 +429,33 @@ def check_stored_messages(spark: SparkSession, root: str) -> DataFrame:
     return replies.store_checked_messages(_replies(spark, root), scratch_path(spark, "checked-messages"))
 
 
+def reconcile_chat_bill(spark: SparkSession, root: str) -> DataFrame:
+    """The provider's bill against own token counts and costs, call by call."""
+    local = billing.local_usage(
+        _requests(spark, root), _replies(spark, root), _expected(spark, root), _templates(spark, root), _prices(spark, root), default_encoding_spec()
+    )
+    return billing.reconcile_bill(read_table(spark, root, "chat_usage"), local)
+
+
+def message_batch_file(spark: SparkSession, root: str) -> DataFrame:
+    """All unanswered requests, written as batch files for the chat provider."""
+    ensure_checkpoints(spark)
+    batch = batches.message_batch(_requests(spark, root), _replies(spark, root), _expected(spark, root), _templates(spark, root))
+    return batches.write_message_batch(batch, scratch_path(spark, "message-batch"))
+
+
+def prompts_with_history(spark: SparkSession, root: str) -> DataFrame:
+    """The prompt of each requested session with summaries of the patient's latest three earlier ones."""
+    ensure_checkpoints(spark)
+    return history.prompts_with_history(_requests(spark, root), _expected(spark, root), _templates(spark, root))
+
+
+def next_session_risk(spark: SparkSession, root: str) -> DataFrame:
+    """After each session, the risk that the patient's next one goes wrong."""
+    ensure_checkpoints(spark)
+    return risk.next_session_risk(_expected(spark, root))
+
+
 # --- streams -------------------------------------------------------------------
 
 

@@ -110,6 +110,18 @@ REPLY_SCHEMA = T.StructType(
     ]
 )
 
+BILL_SCHEMA = T.StructType(
+    [
+        T.StructField("usage_id", T.LongType()),
+        T.StructField("reply_id", T.LongType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("input_tokens", T.LongType()),
+        T.StructField("output_tokens", T.LongType()),
+        T.StructField("billed_usd", T.DoubleType()),
+        T.StructField("billed_at", T.TimestampType()),
+    ]
+)
+
 PRICE_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),
@@ -136,6 +148,7 @@ TABLE_SCHEMAS = {
     "features_expected": FEATURE_SCHEMA,
     "message_requests": REQUEST_SCHEMA,
     "chat_replies": REPLY_SCHEMA,
+    "chat_usage": BILL_SCHEMA,
     "chat_prices": PRICE_SCHEMA,
     "prompt_templates": TEMPLATE_SCHEMA,
 }
