@@ -228,6 +228,8 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str, id_col: str = "do
                 lists = [pa.ListArray.from_arrays(borders, pa.array(np.concatenate(x).astype(t))) for x, t in ((links, np.int64), (uses, np.int32))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(block)), *map(pa.array, plain), *lists], names=[id_col, *kinds])
                 at += len(block)
+        # The worker lives on, maybe with other work that needs the memory.
+        pair.words, pair.older = {}, {}
 
     return narrow.mapInArrow(run, T.StructType([narrow.schema[0], *(T.StructField(k, t) for k, t in kinds.items())]))
 

@@ -3,8 +3,10 @@
 Documents and benchmark items become templates: numbers, names and units
 are replaced by a placeholder of their kind. Windows of five template words
 are joined by their hash. An item counts as contained when a passage of
-about its length has most of its windows; each passage is judged by itself,
-so a document may ask one question several times with different values. An
+about its length has most of its windows with consistent values: each name of
+the item has one counterpart, and so has each place of a number or unit.
+Passages are judged by themselves, so a document may ask one question several
+times with different values. An
 item that is scattered over a document counts when every value of it was
 replaced in one way only.
 
@@ -94,13 +96,14 @@ def windows(texts: DataFrame, id_col: str, text_col: str, screen: np.ndarray | N
 
     Each text has two sets of windows. In those that are ``named``, the first
     words of sentences are names if capitalised; ``openers`` has their hashes
-    in the order of ``slots``, and 0 for the other replaced words.
+    in the order of ``slots``, and 0 for the other replaced words. ``roles``
+    has four times the place of each replaced word in the text, plus its kind.
 
     With ``screen``, a bit for each slot, only windows whose slot is marked.
     """
     narrow = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sent = None if screen is None else texts.sparkSession.sparkContext.broadcast(np.packbits(screen))
-    schema = T.StructType([narrow.schema[0], T.StructField("window", T.LongType()), T.StructField("at", T.LongType()), T.StructField("slots", T.ArrayType(T.LongType())), T.StructField("openers", T.ArrayType(T.LongType())), T.StructField("named", T.BooleanType())])
+    schema = T.StructType([narrow.schema[0], T.StructField("window", T.LongType()), T.StructField("at", T.LongType()), T.StructField("slots", T.ArrayType(T.LongType())), T.StructField("openers", T.ArrayType(T.LongType())), T.StructField("roles", T.ArrayType(T.LongType())), T.StructField("named", T.BooleanType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = None if sent is None else np.unpackbits(sent.value).view(bool)
@@ -122,16 +125,19 @@ def windows(texts: DataFrame, id_col: str, text_col: str, screen: np.ndarray | N
                     slots = template[inside] < 4
                     borders = pa.array(np.append(0, np.cumsum(slots.sum(axis=1))).astype(np.int32))
                     openers = np.where(opener & named, own, np.uint64(0))
+                    place = at - np.searchsorted(docs, docs[at])
+                    roles = 4 * (place[:, None] + np.arange(WINDOW)) + template[inside].astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column(0).take(pa.array(block.first + docs[at])),
                             pa.array(window[at].view(np.int64)),
-                            pa.array(at - np.searchsorted(docs, docs[at])),
+                            pa.array(place),
                             pa.ListArray.from_arrays(borders, pa.array(own[inside][slots].view(np.int64))),
                             pa.ListArray.from_arrays(borders, pa.array(openers[inside][slots].view(np.int64))),
+                            pa.ListArray.from_arrays(borders, pa.array(roles[slots])),
                             pa.array(np.full(len(at), named)),
                         ],
-                        names=["id", "window", "at", "slots", "openers", "named"],
+                        names=["id", "window", "at", "slots", "openers", "roles", "named"],
                     )
 
     return narrow.mapInArrow(run, schema)
@@ -223,9 +229,9 @@ def contained_items(
     slot = F.shiftrightunsigned("window", 64 - SLOT_BITS)
     screen = np.zeros(1 << SLOT_BITS, bool)
     screen[asked.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True  # 2**23 slots at most
-    found = windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, screen).distinct()
+    found = windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, screen).drop("roles").distinct()
     sizes = asked.groupBy("id").agg(F.count_distinct("window").alias("windows"), (F.max("at") + WINDOW).alias("words"))
-    items = asked.join(sizes, "id").select(F.col("id").alias("item"), "windows", "words", "window", F.col("at").alias("place"), F.col("slots").alias("asked"), F.col("openers").alias("asked_openers"))
+    items = asked.join(sizes, "id").select(F.col("id").alias("item"), "windows", "words", "window", F.col("at").alias("place"), F.col("slots").alias("asked"), "roles", F.col("openers").alias("asked_openers"))
     met = _without_ordinary(found.join(items, "window"), docs, text_col)
     both = _passages(met, coverage).unionByName(_scattered(met, coverage))
     best = both.groupBy("id", F.col("item.id").alias("item")).agg(F.max(F.struct("coverage", (~F.col("changed")).alias("same"))).alias("best"))
@@ -241,15 +247,28 @@ def _passages(met: DataFrame, coverage: float) -> DataFrame:
 
     Beginnings are dealt to overlapping ranges as wide as the item, so words
     may be added or left out on the way, but two copies never share a range.
-    Within a passage a value is known by its place in the item: equal values
-    may get different counterparts.
+    Within a passage a name of the item has one counterpart, the commonest,
+    and each number or unit has one at its place. Windows with another value
+    don't count, and a name that has another counterpart alone at some place
+    rules the passage out.
     """
     half = F.greatest(F.lit(1), F.floor(F.col("words") / 2))
     part = F.floor((F.col("at") - F.col("place")) / half)
-    near = met.select("id", "item", "windows", "window", "place", (F.col("asked") == F.col("slots")).alias("same"), F.explode(F.array(part, part - 1)).alias("part"))
-    near = near.groupBy("id", "item", "windows", "part", "window", "place").agg(F.max("same").alias("same"))
-    near = near.groupBy("id", "item", "windows", "part").agg(F.count_distinct("window").alias("n"), F.min("same").alias("same"))
-    return near.select("id", "item", (F.col("n") / F.col("windows")).alias("coverage"), (~F.col("same")).alias("changed")).where(F.col("coverage") >= coverage)
+    role = F.when(F.col("v.roles") % 4 == int(NAME), F.xxhash64("v.asked")).otherwise(F.col("v.roles"))
+    passage = ["id", "item", "part"]
+    near = met.select("id", "item", "windows", "window", "place", F.arrays_zip("roles", "asked", "slots").alias("values"), (F.col("asked") == F.col("slots")).alias("same"), F.explode(F.array(part, part - 1)).alias("part"))
+    values = near.select(*passage, "window", F.explode("values").alias("v")).select(*passage, "window", role.alias("role"), F.col("v.roles").alias("at"), F.col("v.slots").alias("value"))
+    votes = values.groupBy(*passage, "role", "value").agg(F.count(F.lit(1)).alias("n"), F.collect_set("at").alias("at"), F.collect_set("window").alias("wrong"))
+    chosen = votes.groupBy(*passage, "role").agg(F.max_by(F.struct("value", "at"), F.struct("n", "value")).alias("best"), F.collect_list(F.struct("value", "at", "wrong")).alias("all"))
+    others = F.filter("all", lambda v: v["value"] != F.col("best.value"))
+    alone = F.exists(others, lambda v: F.size(F.array_except(v["at"], F.col("best.at"))) > 0)
+    doubts = chosen.where(F.size("all") > 1).select(*passage, alone.alias("alone"), F.flatten(F.transform(others, lambda v: v["wrong"])).alias("wrong"))
+    doubts = doubts.groupBy(*passage).agg(F.max("alone").alias("alone"), F.array_distinct(F.flatten(F.collect_list("wrong"))).alias("wrong"))
+    near = near.groupBy(*passage, "windows", "window", "place").agg(F.max("same").alias("same"))
+    near = near.groupBy(*passage, "windows").agg(F.collect_set("window").alias("found"), F.min("same").alias("same")).join(doubts, passage, "left")
+    n = F.size(F.when(F.col("wrong").isNull(), F.col("found")).otherwise(F.array_except("found", "wrong")))
+    judged = near.where("not coalesce(alone, false)").select("id", "item", (n / F.col("windows")).alias("coverage"), (~F.col("same")).alias("changed"))
+    return judged.where(F.col("coverage") >= coverage)
 
 
 def _scattered(met: DataFrame, coverage: float) -> DataFrame:

@@ -274,6 +274,8 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
                     names=[id_col, "ids", "decoded", "corrected"],
                 )
                 at += len(group)
+        # The worker lives on, maybe with other work that needs the memory.
+        own.chunks, own.older = {}, {}
 
     return narrow.mapInArrow(run, schema)
 

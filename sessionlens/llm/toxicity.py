@@ -33,7 +33,7 @@ LEAST_PAIRS = 4  # labelled texts with a pair of words
 DISCOUNT = 0.75
 CHANCE = 20.0  # least log-likelihood ratio (G) of counts that differ between the classes
 LABELLED = 50_000  # labelled texts that the class counts are taken from, at most
-PENDING = 1 << 21
+PENDING = 1 << 19  # keys that a task combines at a time; Spark combines them further
 
 
 class WordPairs(NamedTuple):
