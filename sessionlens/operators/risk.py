@@ -19,7 +19,7 @@ from sessionlens.operators.neighbours import with_neighbours
 from sessionlens.schemas import KEY
 
 FOLDS = 5
-SHRINKAGE = 5.0  # pull of every effect towards none, in sessions
+SHRINKAGE = 20.0  # pull of every effect towards none, in sessions
 # Levels of each description; the last one of ``before`` means no earlier session.
 LEVELS = {"now": 3, "before": 4, "pain_level": 4, "left_early": 2}
 
