@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from sessionlens.llm import screen as screens
 from sessionlens.llm.bytewords import ASCII_SPACE, FOLDED, Block, mix, plain_words, span_hashes, text_blocks
+from sessionlens.llm.workers import map_batches
 
 WINDOW = 5
 LEAST_WORDS = 3  # words in a window that are no placeholders
@@ -140,7 +141,7 @@ def windows(texts: DataFrame, id_col: str, text_col: str, screen: np.ndarray | N
                         names=["id", "window", "at", "slots", "openers", "roles", "named"],
                     )
 
-    return narrow.mapInArrow(run, schema)
+    return map_batches(narrow, run, schema)
 
 
 def _sequences(texts: DataFrame, id_col: str, text_col: str, lengths: list[int] | None = None, wanted: Broadcast | None = None) -> DataFrame:
@@ -169,7 +170,7 @@ def _sequences(texts: DataFrame, id_col: str, text_col: str, lengths: list[int]
                 ids = batch.column(0).take(pa.array(block.first + found.docs[first[kept]]))
                 yield pa.RecordBatch.from_arrays([ids, pa.array((last - first + 1)[kept]), pa.array(sequence[kept].view(np.int64))], names=["id", "words", "sequence"])
 
-    return narrow.mapInArrow(run, schema)
+    return map_batches(narrow, run, schema)
 
 
 def _word_for_word(docs: DataFrame, items: DataFrame, id_col: str, item_col: str, text_col: str) -> DataFrame | None:
@@ -195,7 +196,7 @@ def _ordinary(texts: DataFrame, words: DataFrame, text_col: str) -> DataFrame:
                 lower = np.bincount(at, ~_capitals(block.data, found.starts[kept]), len(word)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(lower), pa.array(np.bincount(at, minlength=len(word)))], names=["word", "lower", "n"])
 
-    uses = texts.select(text_col).mapInArrow(run, "word long, lower long, n long").groupBy("word").agg(F.sum("lower").alias("lower"), F.sum("n").alias("n"))
+    uses = map_batches(texts.select(text_col), run, "word long, lower long, n long").groupBy("word").agg(F.sum("lower").alias("lower"), F.sum("n").alias("n"))
     return uses.where(F.col("lower") >= ORDINARY * F.col("n")).select("word").join(words, "word")
 
 

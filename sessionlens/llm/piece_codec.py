@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sessionlens.llm.workers import map_batches
+
 SPACE = "▁"
 KEPT_CHUNKS = 100_000  # per worker and generation; only the speed depends on it
 WIDTHS = (4, 7, 10, 13, 17, 24, 40)  # chunks are merged side by side in rows of these lengths; longer ones one by one
@@ -277,7 +279,7 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
         # The worker lives on, maybe with other work that needs the memory.
         own.chunks, own.older = {}, {}
 
-    return narrow.mapInArrow(run, schema)
+    return map_batches(narrow, run, schema)
 
 
 def default_model() -> str:

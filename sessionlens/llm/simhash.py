@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionlens.llm.components import components
+from sessionlens.llm.workers import map_batches
 
 HASH_SEED = 42
 
@@ -62,7 +63,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id"
             found = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=[id_col, "fingerprint"])
 
-    return narrow.mapInArrow(run, T.StructType([narrow.schema[0], T.StructField("fingerprint", T.LongType())]))
+    return map_batches(narrow, run, T.StructType([narrow.schema[0], T.StructField("fingerprint", T.LongType())]))
 
 
 def segments(max_bits: int) -> list[tuple[int, int]]:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionlens.llm.bytewords import Block, distinct, plain_words, text_blocks
+from sessionlens.llm.workers import map_batches
 
 LEAST_USES = 3  # of a word in labelled texts; the others count as one rare word
 LEAST_PAIRS = 4  # labelled texts with a pair of words
@@ -108,10 +109,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> WordPairs:
     """Shared counts from all of ``docs``; class counts from all rows of ``labelled`` (``label`` 1: toxic, 0: ordinary)."""
     counts = "label int, key long, n long"
-    words = docs.select(text_col).mapInArrow(_count_words, counts).groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    words = map_batches(docs.select(text_col), _count_words, counts).groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     total = words.agg(F.sum("n")).first()[0] or 1
     rows = labelled.where("label in (0, 1)").select(F.col("label").cast("int"), F.col(text_col).alias("text"))
-    seen = rows.select("text").mapInArrow(_count_words, counts).groupBy("key").agg(F.sum("n").alias("uses")).where(F.col("uses") >= LEAST_USES)
+    seen = map_batches(rows.select("text"), _count_words, counts).groupBy("key").agg(F.sum("n").alias("uses")).where(F.col("uses") >= LEAST_USES)
     common = words.join(seen.select("key"), "key").toArrow().to_pandas()
     hashes, n = common["key"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.float64)
     order = np.argsort(hashes)
@@ -132,7 +133,7 @@ def fit(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> WordPai
         for label in (0, 1):
             yield from counters[label].batches(label)
 
-    pairs = rows.mapInArrow(count_pairs, counts).groupBy("label", "key").agg(F.sum("n").alias("n")).checkpoint()
+    pairs = map_batches(rows, count_pairs, counts).groupBy("label", "key").agg(F.sum("n").alias("n")).checkpoint()
     first, second = F.floor(F.col("key") / size).alias("word"), (F.col("key") % size).alias("word")
     after = _by_class(pairs.groupBy("label", first).agg(F.sum("n").alias("n")), size)
     before = _by_class(pairs.groupBy("label", second).agg(F.sum("n").alias("n")), size)
@@ -189,7 +190,7 @@ def differences(docs: DataFrame, model: WordPairs, id_col: str = "doc_id", text_
                 total[block.first : block.first + n] = np.bincount(docs, value, n)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(count), pa.array(total / np.maximum(count, 1))], names=[id_col, "words", "difference"])
 
-    return narrow.mapInArrow(run, schema)
+    return map_batches(narrow, run, schema)
 
 
 def calibrate(scored: DataFrame) -> tuple[float, float]:
