@@ -194,7 +194,9 @@ def _close(e: Column, a: Column, t: T.DataType, rel_tol: float) -> Column:
     both_missing = e.isNull() & a.isNull()
     # NaN compares equal to NaN in Spark, so the tolerance test is kept to
     # numbers; NaN matches only NaN through the null-safe equality.
-    numbers = ~F.isnan(e) & ~F.isnan(a)
+    # An infinite value is close to itself alone.
+    infinite = F.lit(float("inf"))
+    numbers = ~F.isnan(e) & ~F.isnan(a) & (F.abs(e) != infinite) & (F.abs(a) != infinite)
     near = numbers & (F.abs(e - a) <= F.lit(rel_tol) * F.greatest(F.abs(e), F.abs(a)))
     return both_missing | F.coalesce(e.eqNullSafe(a) | near, F.lit(False))
 

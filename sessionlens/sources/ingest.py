@@ -26,7 +26,8 @@ def read_raw(spark: SparkSession, paths: str | list[str], fmt: str = "parquet")
     reader = spark.read.format(fmt).option("columnNameOfCorruptRecord", BROKEN)
     names = ATTEMPT_SCHEMA.fieldNames()
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        # Files whose columns stand in another order fail instead of giving wrong values.
+        reader = reader.option("header", "true").option("enforceSchema", "false")
         names = spark.read.option("header", "true").csv(paths).columns  # reads the header line only
     return reader.schema(T.StructType([T.StructField(n, T.StringType()) for n in [*names, BROKEN]])).load(paths)
 

@@ -30,6 +30,7 @@ def streaming_message_generation(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     default_model: str = DEFAULT_MODEL,
+    options: dict | None = None,
 ) -> DataFrame:
     """Answer each micro-batch of requests and keep one result row per request.
 
@@ -37,12 +38,13 @@ def streaming_message_generation(
     written, and requests that already have a stored successful reply are
     not sent again, so a micro-batch replayed after a restart makes no
     repeat paid calls for them. Results are written per micro-batch id,
-    replacing any earlier attempt at the same micro-batch.
+    replacing any earlier attempt at the same micro-batch. ``options`` go to
+    the client with every call.
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         chat = store_chat_requests(spark, with_request_hash(chat_requests(batch, features, templates, default_model)), store)
-        send_pending(spark, chat, client_factory, store, policy, max_in_flight, max_tasks)
+        send_pending(spark, chat, client_factory, store, policy, max_in_flight, max_tasks, options)
         out = message_results(spark, batch, templates, prices, chat, store, encoding)
         out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{store}/results/batch={batch_id}")
 

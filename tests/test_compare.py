@@ -60,3 +60,14 @@ def test_diff_cells_for_chosen_columns(spark):
     assert only_a == {("k3", "a")}
     with pytest.raises(ValueError, match="not shared"):
         compare.diff_cells(e, a, ["build_tag"])
+
+
+def test_infinite_values_match_only_themselves(spark):
+    from sessionlens.operators.compare import tables_match
+
+    def table(x):
+        return spark.createDataFrame([("a", x)], "session_group string, ratio double")
+
+    inf = float("inf")
+    found = [tables_match(table(x), table(y)).first()["matches"] for x, y in ((inf, inf), (inf, 1.0), (inf, -inf), (1.0, 1.0))]
+    assert found == [True, False, False, True]

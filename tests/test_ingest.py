@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pytest
+
 from sessionlens.schemas import ATTEMPT_SCHEMA
 from sessionlens.sources.ingest import ingest_job, read_raw, type_rows
 from sessionlens.sources.tables import read_table, table_path
@@ -47,3 +49,12 @@ def test_broken_lines_go_to_quarantine(spark):
         broken = spark.read.parquet(quarantine).collect()
         assert len(broken) == text.count("\n") - (2 if fmt == "csv" else 1)
         assert all("whole line" in r.reason for r in broken)
+
+
+def test_csv_files_with_another_column_order_are_refused(spark):
+    folder = tempfile.mkdtemp(prefix="raw-")
+    for name, text in {"a": "session_group,exercise_name\nS1,squat\n", "b": "exercise_name,session_group\nsquat,S2\n"}.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w") as fh:
+            fh.write(text)
+    with pytest.raises(Exception, match="header"):
+        read_raw(spark, folder, "csv").collect()
