@@ -29,8 +29,8 @@ from sessionlens.llm.workers import map_batches
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-RARITY_DOCS = 10_000  # documents sampled to learn which runs are common; only the speed depends on them
-COMMON_RUNS = 1 << 17  # most common runs that are told from rare ones
+COUNT_BITS = 20  # counters that tell common runs from rare ones; runs may share one, which only costs speed
+COUNT_PARTS = 64  # rows in which tasks exchange them
 RUN_SCREEN_BITS = 27  # 16 MB
 PENDING = 1 << 21  # prefix runs that a task combines at a time
 
@@ -59,20 +59,43 @@ def _runs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mix(np.concatenate([run[whole], short_run])), np.concatenate([line[:n][whole], line[first[sizes < RUN_WORDS]]]), starts
 
 
-def common_runs(docs: DataFrame, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """The most common runs (their upper halves) in a sample of documents, sorted, and the rank of each (63: commonest)."""
-    total = docs.count()
-    sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < 1_000_000 * min(1.0, RARITY_DOCS / max(total, 1)))
+def _by_part(counts: np.ndarray) -> pa.RecordBatch:
+    """The counters in ``COUNT_PARTS`` rows of equal length."""
+    size = len(counts) // COUNT_PARTS
+    borders = np.arange(COUNT_PARTS + 1, dtype=np.int32) * np.int32(size)
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(COUNT_PARTS, dtype=np.int32)), pa.ListArray.from_arrays(pa.array(borders), pa.array(counts))], names=["part", "n"])
+
+
+def run_counts(docs: DataFrame, text_col: str) -> np.ndarray:
+    """How many runs of all documents fall to each of ``2**COUNT_BITS`` counters, which the upper bits of a run choose."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                np.add.at(counts, (_runs(block)[0] >> np.uint64(64 - COUNT_BITS)).view(np.int64), 1)
+        if counts.any():
+            yield _by_part(counts)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, n in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[part] = sums.get(part, 0) + n.values.to_numpy()
+        for part, n in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.ListArray.from_arrays(pa.array([0, len(n)], pa.int32()), pa.array(n))], names=["part", "n"])
+
+    schema = "part int, n array<long>"
+    counts = np.zeros((COUNT_PARTS, (1 << COUNT_BITS) // COUNT_PARTS), np.int64)
+    summed = map_batches(map_batches(docs.select(text_col), count, schema).repartition("part"), add, schema).toArrow()
+    for part, n in zip(summed["part"].to_pylist(), summed["n"], strict=True):
+        counts[part] = n.values.to_numpy()
+    return counts.ravel()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [distinct(_runs(block)[0] >> _HALF) for batch in batches for block in text_blocks(batch.column(0))]
-        found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], names=["run", "n"])
 
-    counts = map_batches(sample.select(text_col), run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where("n > 2")
-    found = counts.orderBy(F.col("n").desc(), "run").limit(COMMON_RUNS).toPandas()["run"].to_numpy(np.int64).astype(np.uint64)
-    order = np.argsort(found)
-    return found[order], (np.uint64(63) - (order * 62 // max(len(found), 1)).astype(np.uint64))
+def run_ranks(counts: np.ndarray) -> np.ndarray:
+    """How common the runs of each counter are, from 0 (as most or rarer) to 63, in quarters of a doubling."""
+    return np.clip(4 * np.log2((counts + 1) / (np.median(counts) + 1)), 0, 63).astype(np.uint8)
 
 
 class Lines(NamedTuple):
@@ -90,14 +113,11 @@ class Lines(NamedTuple):
     numbers: np.ndarray
 
 
-def _lines(block: Block, values: np.ndarray, ranks: np.ndarray) -> Lines:
-    """``values`` are the sorted common runs, ``ranks`` how common they are (1 to 63)."""
+def _lines(block: Block, ranks: np.ndarray) -> Lines:
+    """``ranks`` says how common the runs of each counter are (0 to 63)."""
     found, line, starts = _runs(block)
     half = found >> _HALF
-    rank = np.zeros(len(found), np.uint64)
-    if len(values):
-        at = np.minimum(np.searchsorted(values, half), len(values) - 1)
-        rank = np.where(values[at] == half, ranks[at], np.uint64(0))
+    rank = ranks[(half >> np.uint64(33 - len(ranks).bit_length())).view(np.int64)].astype(np.uint64)
     key = (line.astype(np.uint64) << np.uint64(38)) | (rank << _HALF) | half
     order = np.argsort(key)
     key = key[order]
@@ -138,14 +158,14 @@ def _ends(keys: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(both[edge].view(np.int64))], names=["key"])
 
 
-def shared_runs(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], similarity: float, text_col: str) -> DataFrame:
+def shared_runs(docs: DataFrame, ranks: np.ndarray, similarity: float, text_col: str) -> DataFrame:
     """``run``, the upper half of every run that stands in the prefixes of two different lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                lines = _lines(block, *common)
+                lines = _lines(block, ranks)
                 runs, owner = _prefix_runs(lines, similarity)
                 waiting.append((runs >> _HALF << _HALF) | (lines.sets[owner] >> _HALF))
                 if sum(map(len, waiting)) > PENDING:
@@ -161,7 +181,7 @@ def shared_runs(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], similari
 
 
 def line_sets(
-    docs: DataFrame, common: tuple[np.ndarray, np.ndarray], shared: Broadcast, similarity: float, id_col: str, text_col: str
+    docs: DataFrame, ranks: np.ndarray, shared: Broadcast, similarity: float, id_col: str, text_col: str
 ) -> DataFrame:
     """``doc``, ``line`` (from 0), ``set`` (a hash of its runs), ``n`` (their number) and the sketch of each line with a run.
 
@@ -174,7 +194,7 @@ def line_sets(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                lines = _lines(block, *common)
+                lines = _lines(block, ranks)
                 if not len(lines.sets):
                     continue
                 runs, owner = _prefix_runs(lines, similarity)
@@ -199,12 +219,12 @@ def line_sets(
 
 def _all_runs(docs: DataFrame, wanted: Broadcast, text_col: str) -> DataFrame:
     """``set`` and the upper halves of all its ``runs``, once for each set that ``wanted`` marks."""
-    none = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    alike = np.zeros(1, np.uint8)  # the order doesn't matter here
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                lines = _lines(block, *none)
+                lines = _lines(block, alike)
                 kept = screen.marked(wanted.value, lines.sets)
                 sizes = np.diff(lines.first)
                 runs = (lines.runs[np.repeat(kept, sizes)] >> _HALF).astype(np.uint32).view(np.int32)
@@ -264,9 +284,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     if not 0 < similarity <= 1 or math.isnan(similarity):
         raise ValueError(f"similarity {similarity} is not in (0, 1]")
     known = docs.where(F.col(id_col).isNotNull())
-    common = common_runs(known, id_col, text_col)
-    shared = screen.build(shared_runs(known, common, similarity, text_col), F.shiftleft("run", 32), RUN_SCREEN_BITS)
-    lines = line_sets(known, common, shared, similarity, id_col, text_col).checkpoint()
+    ranks = run_ranks(run_counts(known, text_col))
+    shared = screen.build(shared_runs(known, ranks, similarity, text_col), F.shiftleft("run", 32), RUN_SCREEN_BITS)
+    lines = line_sets(known, ranks, shared, similarity, id_col, text_col).checkpoint()
     place = F.struct("doc", "line").alias("first")
     firsts = lines.groupBy("set").agg(F.min("doc").alias("doc")).alias("f")
     near = lines.where(F.size("runs") > 0).groupBy("set", "n", "low", "high").agg(F.min(place).alias("first"), F.first(F.arrays_zip("places", "runs")).alias("marks"))
