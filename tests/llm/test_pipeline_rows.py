@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from sessionlens.llm import decontamination
+from sessionlens.llm import decontamination, linededup
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
@@ -50,3 +50,16 @@ def test_names_of_a_passage_have_one_counterpart_each(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = decontamination.contained_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert {r["doc_id"]: r["changed"] for r in found.collect()} == {0: True, 2: False, 3: True}
+
+
+def test_line_dedup_counts_runs_of_all_documents(spark, monkeypatch):
+    count, counted = linededup.run_counts, []
+
+    def counting(docs, text_col):
+        counts = count(docs, text_col)
+        counted.append(int(counts.sum()))
+        return counts
+
+    monkeypatch.setattr(linededup, "run_counts", counting)
+    docs = spark.range(11_000).selectExpr("id as doc_id", "concat('only line ', id) as text")
+    assert corpus_pipeline.drop_repeated_lines(spark, docs, "").count() == 11_000 and counted == [11_000]
