@@ -19,11 +19,14 @@ BITS = 26  # 8 MB
 
 
 def build(rows: DataFrame, key: Column, bits: int = BITS) -> Broadcast:
-    """Marks the upper ``bits`` bits of every 64-bit ``key``; the driver gets at most ``2**(bits - 6)`` words."""
+    """Marks the upper ``bits`` bits of every 64-bit ``key``; the driver gets at most ``2**(bits - 6)`` words.
+
+    They come as Arrow columns, of 16 bytes a word; as Python rows they would take ten times that.
+    """
     slots = rows.select(F.shiftrightunsigned(key, 64 - bits).alias("slot"))
-    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("marks")).toPandas()
+    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("marks")).toArrow()
     out = np.zeros(1 << (bits - 6), np.uint64)
-    out[words["word"].to_numpy(np.int64)] = words["marks"].to_numpy(np.int64).view(np.uint64)
+    out[words["word"].to_numpy()] = words["marks"].to_numpy().view(np.uint64)
     return rows.sparkSession.sparkContext.broadcast(out)
 
 
