@@ -30,25 +30,28 @@ from tokenizers import Tokenizer
 
 SPACE = "▁"
 BLOCK_CHARS = 1 << 20
-KEPT_WORDS = 200_000  # per worker and generation; only the speed depends on it
+KEPT_WORDS = 600_000  # per worker; only the speed depends on it
+LINE_WORDS = 100  # new words that are encoded as one text
 KNOWN_LINKS = 1 << 20  # most frequent id pairs that every task gets; the others are joined
 
 
 # A single space between two other characters: no token of either vocabulary goes on over it.
-_BORDER = re.compile(r"(?<=\S)(?= \S)")
+_BORDER = re.compile(r" (?<=\S )(?=\S)")
 
 
 class Aligned(NamedTuple):
-    """Number of tokens in both vocabularies and of groups, the groups' ids as text, and all links.
+    """What several texts have: a value for each text, and the different links of all texts one after the other.
 
     A link is a 64-bit integer: the A id times the size of B, plus the B id.
-    The groups of a single word keep the semicolon after them."""
+    ``uses`` tells how often its text has it; ``borders`` parts the texts."""
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: bytes
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    groups_sha256: list[str]
+    links: np.ndarray
+    uses: np.ndarray
+    borders: np.ndarray
 
 
 def _byte_values() -> dict[str, int]:
@@ -75,33 +78,50 @@ class TokenizerPair:
             self.b_bytes.append(bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode())
         self.a_sizes, self.b_sizes = (np.array(list(map(len, side))) for side in (self.a_bytes, self.b_bytes))
         # Ids as text, followed by a comma or, for the last one of a group, by the other mark.
-        self.a_names = np.array([f"{i}{mark}" for mark in ",|" for i in range(len(self.a_bytes))], object)
-        self.b_names = np.array([f"{i}{mark}" for mark in ",;" for i in range(len(self.b_bytes))], object)
-        self.words: dict[str, Aligned | None] = {}
-        self.older: dict[str, Aligned | None] = {}
-
-    def _given_back(self, word: str, a: list[int], b: list[int]) -> bool:
-        """True if the tokens of both sides stand for the bytes of ``word``."""
-        return b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b]) == word.encode()
+        self.a_names = np.array([b"%d%c" % (i, mark) for mark in b",|" for i in range(len(self.a_bytes))], object)
+        self.b_names = np.array([b"%d%c" % (i, mark) for mark in b",;" for i in range(len(self.b_bytes))], object)
+        self.forget()
+
+    def forget(self) -> None:
+        """Know no words. A word has a number, under which the groups' text (with a last semicolon), counts and links are found."""
+        self.words: dict[str, int] = {}
+        self.lost: set[str] = set()  # words that a vocabulary can't give back
+        self.groups: list[bytes] = []
+        self.counts = np.zeros((4, 0), np.int64)  # tokens of A, tokens of B, groups, links
+        self.links = np.zeros(0, np.int64)
+
+    def _given_back(self, text: str, a: list[int], b: list[int]) -> bool:
+        """True if the tokens of both sides stand for the bytes of ``text`` after a space."""
+        return b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b]) == b" " + text.encode()
 
     def learn(self, words: set[str]) -> None:
-        """Align the words not met lately; each begins with the space that both vocabularies expect."""
-        if len(self.words) > KEPT_WORDS:
-            self.older, self.words = self.words, {}
-        new = words.difference(self.words)
-        fresh = [w for w in new if w not in self.older]
-        self.words.update((w, self.older[w]) for w in new if w in self.older)
-        ours = [x.ids for x in self.a.encode_batch_fast(fresh, add_special_tokens=False)]
-        theirs = self.b.encode([w[1:] for w in fresh], num_threads=1)
-        good = list(map(self._given_back, fresh, ours, theirs))
-        self.words.update((w, None) for w, g in zip(fresh, good, strict=True) if not g)
+        """Align the words not known yet; each stands for itself after a space."""
+        if len(self.words) + len(self.lost) > KEPT_WORDS:
+            self.forget()
+        new = words.difference(self.words, self.lost)
+        # The space between two words is a border only if no other white space is next to it.
+        joined = [w for w in new if w == w.strip()]
+        self._encode([joined[i : i + LINE_WORDS] for i in range(0, len(joined), LINE_WORDS)] + [[w] for w in new.difference(joined)])
+
+    def _encode(self, lines: list[list[str]]) -> None:
+        """Encode the words of each line together, or one by one if they don't all come back."""
+        texts = [" ".join(line) for line in lines]
+        ours = [x.ids for x in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        theirs = self.b.encode(texts, num_threads=1)
+        good = list(map(self._given_back, texts, ours, theirs))
         if any(good):
-            self.words.update(zip(compress(fresh, good), self._aligned(list(compress(ours, good)), list(compress(theirs, good))), strict=True))
-
-    def _aligned(self, ours: list[list[int]], theirs: list[list[int]]) -> Iterator[Aligned]:
-        """Groups and links of many words at once, laid end to end."""
-        (a, a_first), (b, b_first) = (_flat(side) for side in (ours, theirs))
+            self._add(*(list(chain.from_iterable(compress(x, good))) for x in (lines, ours, theirs)))
+        bad = [line for line, g in zip(lines, good, strict=True) if not g]
+        self.lost.update(line[0] for line in bad if len(line) == 1)
+        if apart := [[w] for line in bad if len(line) > 1 for w in line]:
+            self._encode(apart)
+
+    def _add(self, words: list[str], ours: list[int], theirs: list[int]) -> None:
+        """Find groups and links of words whose tokens are laid end to end."""
+        a, b = np.array(ours), np.array(theirs)
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        a_first, b_first = (np.append(0, np.searchsorted(ends, word_ends) + 1) for ends in (a_ends, b_ends))
         i, k, j, m = groups = shared_groups(a_ends, b_ends, np.stack([a_first[:-1], a_first[1:], b_first[:-1], b_first[1:]]))
 
         # The text of a group has its tokens of A, then those of B.
@@ -111,36 +131,45 @@ class TokenizerPair:
             last[ends - 1] = len(names) // 2
             parts[np.arange(len(ids)) + place] = names[ids + last]
         parts = parts.tolist()
+        text, text_ends = b"".join(parts), np.append(0, np.cumsum(list(map(len, parts))))
+        borders = text_ends[a_first + b_first].tolist()
 
         # A token of A overlaps those of B from the one that goes on after its start to the one that reaches its end.
         first = np.searchsorted(b_ends, a_ends - self.a_sizes[a], side="right")
         count = np.searchsorted(b_ends, a_ends, side="left") - first + 1
+        links = np.repeat(a * len(self.b_bytes), count) + b[_places(first, count)]
         link_ends = np.append(0, np.cumsum(count))
-        at = np.arange(link_ends[-1]) + np.repeat(first - link_ends[:-1], count)
-        links = (np.repeat(a * len(self.b_bytes), count) + b[at]).tobytes()
 
-        borders = (a_first, b_first, np.searchsorted(groups[0], a_first), a_first + b_first, 8 * link_ends[a_first])
-        borders = [x.tolist() for x in borders]
-        for (a0, b0, g0, p0, l0), (a1, b1, g1, p1, l1) in pairwise(zip(*borders, strict=True)):
-            yield Aligned(a1 - a0, b1 - b0, g1 - g0, "".join(parts[p0:p1]), links[l0:l1])
+        self.words.update(zip(words, range(len(self.groups), len(self.groups) + len(words)), strict=True))
+        self.groups.extend(map(text.__getitem__, map(slice, borders, borders[1:])))
+        self.counts = np.append(self.counts, np.diff(np.stack([a_first, b_first, np.searchsorted(groups[0], a_first), link_ends[a_first]])), axis=1)
+        self.links = np.append(self.links, links)
 
-    def align(self, texts: list[str]) -> Iterator[Aligned | None]:
-        """Tokens, groups and links of each whole text; None if it is empty or a vocabulary can't give its bytes back."""
-        split = [_BORDER.split(" " + t) if t else [] for t in texts]
+    def align(self, texts: list[str]) -> Aligned:
+        """Tokens, groups and links of each whole text; nothing if it is empty or a vocabulary can't give its bytes back."""
+        split = [_BORDER.split(t) if t else [] for t in texts]
         self.learn(set().union(*split))
-        for words in split:
-            found = [self.words[w] for w in words]
-            if not found or None in found:
-                yield None
-                continue
-            n_a, n_b, n_groups, groups, links = zip(*found, strict=True)
-            yield Aligned(sum(n_a), sum(n_b), sum(n_groups), "".join(groups)[:-1], b"".join(links))
+        if self.lost:
+            split = [words if self.lost.isdisjoint(words) else [] for words in split]
+        numbers = list(map(self.words.__getitem__, chain.from_iterable(split)))
+        ends = np.cumsum(list(map(len, split)))
+        groups = [b"".join(map(self.groups.__getitem__, numbers[i:k])) for i, k in pairwise([0, *ends.tolist()])]
+
+        at = np.array(numbers, np.int64)
+        counts = self.counts[:, at]
+        totals = np.diff(np.pad(np.cumsum(counts, axis=1), ((0, 0), (1, 0)))[:, np.append(0, ends)])
+        links = self.links[_places((np.cumsum(self.counts[3]) - self.counts[3])[at], counts[3])]
+        # With the text's place before the link, one sort finds the different links of all texts.
+        span = len(self.a_bytes) * len(self.b_bytes)
+        links, uses = np.unique(np.repeat(np.arange(len(texts)), totals[3]) * span + links, return_counts=True)
+        borders = np.searchsorted(links, np.arange(len(texts) + 1) * span)
+        return Aligned(*totals[:3], [sha256(g[:-1]).hexdigest() if g else "" for g in groups], links % span, uses, borders)
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers in one array, and where each list begins."""
-    ends = np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))
-    return np.fromiter(chain.from_iterable(lists), np.int64, ends[-1]), np.append(0, ends)
+def _places(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """For each pair ``count`` places in a row, from ``first`` on."""
+    ends = np.cumsum(count)
+    return np.arange(count.sum()) + np.repeat(first - ends + count, count)
 
 
 def shared_groups(a: np.ndarray, b: np.ndarray, stretches: np.ndarray) -> np.ndarray:
@@ -216,20 +245,12 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str, id_col: str = "do
         for batch in batches:
             at = 0
             for block in _blocks([t or "" for t in batch.column(1).to_pylist()]):
-                rows = []
-                for found in pair.align(block):
-                    if found is None:
-                        rows.append((0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)))
-                    else:
-                        links = np.frombuffer(found.links, np.int64)
-                        rows.append((*found[:3], sha256(found.groups.encode()).hexdigest(), *np.unique(links, return_counts=True)))
-                *plain, links, uses = zip(*rows, strict=True)
-                borders = pa.array(np.append(0, np.cumsum([len(x) for x in links])).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(borders, pa.array(np.concatenate(x).astype(t))) for x, t in ((links, np.int64), (uses, np.int32))]
+                *plain, links, uses, borders = pair.align(block)
+                lists = [pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(x.astype(t))) for x, t in ((links, np.int64), (uses, np.int32))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(block)), *map(pa.array, plain), *lists], names=[id_col, *kinds])
                 at += len(block)
         # The worker lives on, maybe with other work that needs the memory.
-        pair.words, pair.older = {}, {}
+        pair.forget()
 
     return narrow.mapInArrow(run, T.StructType([narrow.schema[0], *(T.StructField(k, t) for k, t in kinds.items())]))
 

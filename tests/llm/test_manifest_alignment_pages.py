@@ -115,6 +115,25 @@ def test_alignment_matches_whole_texts(spark, monkeypatch, known):
     assert alignment.score_links(alignment.align_documents(docs.limit(0), a_path, b_path), len(pair.b_bytes)).count() == 0
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    pair = alignment.TokenizerPair(*alignment.default_models())
+    library, asked = pair.b, []
+
+    class Recorder:
+        def encode(self, texts, **options):
+            asked.extend(texts)
+            return library.encode(texts, **options)
+
+    pair.b = Recorder()
+    words = [f"w{i}" for i in range(1000)]
+    texts = [" ".join(words), " ".join(reversed(words))]
+    first = list(map(list, pair.align(texts)))
+    assert len(asked) <= 20 and sorted(" ".join(asked).split()) == sorted(words)
+    monkeypatch.setattr(alignment, "KEPT_WORDS", 10)  # all words are forgotten and learned again
+    assert list(map(list, pair.align(texts))) == first and len(asked) <= 40
+    assert not any(map(any, pair.align(["", ""])))
+
+
 LONG = "The river was high in the spring and it had taken the old bridge, so that all who lived on the other side came by boat."
 MARKED = f"""<html><head><title>Not here</title><style>p {{}}</style></head><body class="has-sidebar"><header><p>Site name</p></header>
 <nav><a href="/">Home</a></nav><div class="cookie-notice">{LONG}</div>
